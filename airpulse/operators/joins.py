@@ -1,0 +1,22 @@
+"""Join helpers.
+
+A side is broadcast only after its size has been checked: ``bounded_broadcast``
+counts at most ``max_rows + 1`` rows of it (a limited scan that stops early)
+and hints a broadcast only when the side fits. Larger sides are left to the
+planner, which shuffles both sides on the join keys (and adaptive execution
+may still switch to a broadcast once it has measured the shuffled side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
