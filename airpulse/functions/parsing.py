@@ -33,7 +33,7 @@ def to_double(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` calendar date; else null."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def typed(text: Column, data_type: T.DataType) -> Column:
