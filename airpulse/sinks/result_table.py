@@ -91,3 +91,43 @@ def publish_and_read(spark: SparkSession, rows: DataFrame, keys: Sequence[str],
     table = KeyedResultTable(spark, path, keys)
     table.publish(rows)
     return table.read()
+
+
+SNAPSHOT_ID = "snapshot_id"
+
+
+class SnapshotTable:
+    """A table replaced as a whole by each publish (a leaderboard, for
+    instance). Each publish is one partition ``snapshot_id=N``; readers see
+    the partition with the largest id, so a reader never sees half a table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def publish(self, rows: DataFrame, snapshot_id: int) -> None:
+        (rows.withColumn(SNAPSHOT_ID, F.lit(snapshot_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(SNAPSHOT_ID).parquet(self.path))
+
+    def read(self) -> DataFrame:
+        history = self.spark.read.parquet(self.path)
+        last = history.agg(F.max(SNAPSHOT_ID)).first()[0]
+        return history.filter(F.col(SNAPSHOT_ID) == F.lit(last)).drop(SNAPSHOT_ID)
+
+
+BATCH_ID = "batch_id"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch of rows as partition ``batch_id=N`` of ``path``.
+    Writing the same batch again replaces that partition only, so a replayed
+    micro-batch is stored once."""
+    (rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_ID).parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every row appended by ``write_batch``, without the batch column."""
+    return spark.read.parquet(path).drop(BATCH_ID)

@@ -90,6 +90,13 @@ def decode_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
                      .select(*[n for n, _ in DECODED_WIRE_COLUMNS])
 
 
+def decode_with_lines(messages: DataFrame, line_col: str = "line") -> DataFrame:
+    """Valid messages, typed, with the stripped message text in ``stripped_line``."""
+    classified = classify_messages(messages, line_col)
+    return classified.filter(F.col("reject_reason").isNull()) \
+                     .select(*[n for n, _ in DECODED_WIRE_COLUMNS], "stripped_line")
+
+
 def rejected_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
     classified = classify_messages(messages, line_col)
     return classified.filter(F.col("reject_reason").isNotNull()) \
