@@ -25,7 +25,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+# Keeps streaming state off the JVM heap; worth it once state outgrows memory.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -33,12 +38,18 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "airpulse",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+                  conf: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``rocksdb_state`` stores streaming state in RocksDB, for streams whose
+    state (one row per key) no longer fits comfortably in executor memory."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if rocksdb_state:
+        settings.update(ROCKSDB_STATE)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -128,6 +128,12 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
          .partitionBy(BATCH_ID).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every row appended by ``write_batch``, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_ID)
+def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Every row appended by ``write_batch``, without the batch column. When no
+    batch has produced a row yet, an empty table of ``schema`` (if given)."""
+    try:
+        return spark.read.parquet(path).drop(BATCH_ID)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)

@@ -84,7 +84,8 @@ def running_aggregate(messages: DataFrame, name: str) -> DataFrame:
 
 
 def publish_running(spark: SparkSession, messages: DataFrame, name: str, result_path: str,
-                    checkpoint: str, trigger: str = runner.DRAIN) -> StreamingQuery:
+                    checkpoint: str, trigger: str = runner.DRAIN,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Start the named running aggregate; each micro-batch publishes the keys it
     changed to the keyed table at ``result_path``."""
     keys, _, _ = RUNNING[name]
@@ -94,7 +95,7 @@ def publish_running(spark: SparkSession, messages: DataFrame, name: str, result_
         table.publish(batch, batch_id)
 
     return runner.start(running_aggregate(messages, name), on_batch, checkpoint, "update",
-                        trigger, query_name=None)
+                        trigger, state_partitions=state_partitions)
 
 
 def leaderboard(messages: DataFrame, k: int = 10) -> DataFrame:
@@ -113,7 +114,8 @@ def with_rank(top: DataFrame) -> DataFrame:
 
 
 def publish_leaderboard(spark: SparkSession, messages: DataFrame, result_path: str,
-                        checkpoint: str, k: int = 10, trigger: str = runner.DRAIN
+                        checkpoint: str, k: int = 10, trigger: str = runner.DRAIN,
+        state_partitions: int | None = None
                         ) -> StreamingQuery:
     """Replace the published leaderboard after each micro-batch."""
     table = SnapshotTable(spark, result_path)
@@ -121,7 +123,8 @@ def publish_leaderboard(spark: SparkSession, messages: DataFrame, result_path: s
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.publish(with_rank(batch), batch_id)
 
-    return runner.start(leaderboard(messages, k), on_batch, checkpoint, "complete", trigger)
+    return runner.start(leaderboard(messages, k), on_batch, checkpoint, "complete", trigger,
+                        state_partitions=state_partitions)
 
 
 def _means_sql(keys: str, metric: str, where: str = "") -> str:

@@ -19,7 +19,8 @@ from airpulse.streaming import runner
 
 
 def publish_ingest(spark: SparkSession, messages: DataFrame, flights_path: str,
-                   quarantine_path: str, checkpoint: str, trigger: str = runner.DRAIN
+                   quarantine_path: str, checkpoint: str, trigger: str = runner.DRAIN,
+        state_partitions: int | None = None
                    ) -> StreamingQuery:
     """Append decoded messages to ``flights_path`` and rejects to ``quarantine_path``."""
     classified = classify_messages(messages)
@@ -36,7 +37,8 @@ def publish_ingest(spark: SparkSession, messages: DataFrame, flights_path: str,
         finally:
             rows.unpersist()
 
-    return runner.start(classified, on_batch, checkpoint, "append", trigger)
+    return runner.start(classified, on_batch, checkpoint, "append", trigger,
+                        state_partitions=state_partitions)
 
 
 def ingested(spark: SparkSession, flights_path: str) -> DataFrame:

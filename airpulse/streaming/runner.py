@@ -23,11 +23,22 @@ TEN_SECONDS = "10 seconds"
 
 def start(stream: DataFrame, on_batch: BatchFunction, checkpoint: str,
           output_mode: str = "update", trigger: str = DRAIN,
-          query_name: str | None = None) -> StreamingQuery:
+          query_name: str | None = None, state_partitions: int | None = None
+          ) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` sink and its own checkpoint.
 
     ``trigger`` is ``"available_now"`` (process what is there, then stop) or a
-    processing-time interval such as ``"10 seconds"``."""
+    processing-time interval such as ``"10 seconds"``. ``state_partitions``
+    fixes the number of state partitions of a new query (it is recorded in
+    the checkpoint and kept on restart); size it to the state, not the input."""
+    if state_partitions:
+        conf = stream.sparkSession.conf
+        previous = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return start(stream, on_batch, checkpoint, output_mode, trigger, query_name)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", previous)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
