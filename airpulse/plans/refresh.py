@@ -17,14 +17,14 @@ route, bounded by the number of routes, whatever the number of flights.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpulse import tables
 from airpulse.functions.flights import completed
 from airpulse.operators import delays
 from airpulse.session import work_dir
-from airpulse.sinks.result_table import KeyedResultTable, upsert
+from airpulse.sinks.result_table import PUBLISH_ID, KeyedResultTable, upsert
 
 ROUTE_KEYS = ["origin", "dest"]
 
@@ -50,9 +50,16 @@ def route_delay_upsert(spark: SparkSession, data_dir: str,
 
 
 class RouteDelayRefresh:
-    """The published per-route delay table, refreshed archive by archive."""
+    """The published per-route delay table, refreshed archive by archive.
 
-    VALUE_COLUMNS = ["sum_delay", "n_flights", "last_archive", "applied_archive"]
+    Every pending archive is applied exactly once, in ascending name order, as
+    its own publish: the rows of publish N are the routes archive N touched,
+    with totals over every archive up to N. All pending archives are
+    aggregated in one pass over the flights, and their running totals come
+    from a window over (route, archive), so a backlog of many months costs one
+    scan and one write rather than one per month. A publish row carries its
+    archive's name, so the set of applied archives is read back from the table
+    itself; the ledger also records archives that had no kept rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -71,35 +78,51 @@ class RouteDelayRefresh:
             applied.update(r[0] for r in names)
         return applied
 
-    def apply(self, flights: DataFrame, archive: str) -> bool:
-        """Add ``archive``'s kept flights to the published totals, once.
-
-        Returns False when the archive was applied before."""
-        if archive in self.applied_archives():
-            return False
-        delta = (flights.filter((F.col("archive") == archive) & completed()
-                                & F.col("arr_delay").isNotNull())
-                 .groupBy(*ROUTE_KEYS)
-                 .agg(F.sum("arr_delay").alias("d_sum"), F.count(F.lit(1)).alias("d_n")))
+    def apply(self, flights: DataFrame, archives: list[str] | None = None) -> list[str]:
+        """Apply the given archives (all archives of ``flights`` by default) that
+        were not applied before; returns the archives applied now, in order."""
+        if archives is None:
+            # One name per monthly archive: a short list, read once on the driver.
+            archives = [r[0] for r in flights.select("archive").distinct().collect()]
+        pending = sorted(set(archives) - self.applied_archives())
+        if not pending:
+            return []
         last_id = self.table.last_publish_id()
+        order = {a: last_id + 1 + i for i, a in enumerate(pending)}
+        seq = F.create_map(*[x for a, i in order.items() for x in (F.lit(a), F.lit(i))])
+
+        kept = flights.filter(F.col("archive").isin(pending) & completed()
+                              & F.col("arr_delay").isNotNull())
+        deltas = (kept.groupBy(*ROUTE_KEYS, "archive")
+                  .agg(F.sum("arr_delay").alias("d_sum"), F.count(F.lit(1)).alias("d_n")))
+        w = (Window.partitionBy(*ROUTE_KEYS).orderBy("archive")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        running = deltas.select(*ROUTE_KEYS, "archive",
+                                F.sum("d_sum").over(w).alias("run_sum"),
+                                F.sum("d_n").over(w).alias("run_n"))
         if last_id >= 0:
-            current = self.table.read().join(delta.select(*ROUTE_KEYS), ROUTE_KEYS, "left_semi")
-            merged = delta.join(current, ROUTE_KEYS, "left")
+            base = self.table.read().select(
+                *ROUTE_KEYS, F.col("sum_delay").alias("b_sum"), F.col("n_flights").alias("b_n"),
+                F.col("last_archive").alias("b_last"))
+            running = running.join(base, ROUTE_KEYS, "left")
         else:
-            merged = (delta.withColumn("sum_delay", F.lit(None).cast("double"))
-                           .withColumn("n_flights", F.lit(None).cast("long"))
-                           .withColumn("last_archive", F.lit(None).cast("string")))
-        rows = merged.select(
+            running = (running.withColumn("b_sum", F.lit(None).cast("double"))
+                              .withColumn("b_n", F.lit(None).cast("long"))
+                              .withColumn("b_last", F.lit(None).cast("string")))
+        rows = running.select(
             *ROUTE_KEYS,
-            (F.coalesce("sum_delay", F.lit(0.0)) + F.col("d_sum")).alias("sum_delay"),
-            (F.coalesce("n_flights", F.lit(0)) + F.col("d_n")).alias("n_flights"),
-            F.greatest(F.coalesce("last_archive", F.lit(archive)), F.lit(archive))
+            (F.coalesce("b_sum", F.lit(0.0)) + F.col("run_sum")).alias("sum_delay"),
+            (F.coalesce("b_n", F.lit(0)) + F.col("run_n")).alias("n_flights"),
+            F.greatest(F.coalesce("b_last", F.col("archive")), F.col("archive"))
              .alias("last_archive"),
-            F.lit(archive).alias("applied_archive"))
-        publish_id = self.table.publish(rows, last_id + 1)
-        (self.spark.createDataFrame([(archive, publish_id)], "archive string, publish_id long")
+            F.col("archive").alias("applied_archive"),
+            seq[F.col("archive")].cast("long").alias(PUBLISH_ID))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PUBLISH_ID).parquet(self.table.path))
+        (self.spark.createDataFrame([(a, i) for a, i in order.items()],
+                                    "archive string, publish_id long")
              .write.mode("append").parquet(self.ledger_path))
-        return True
+        return pending
 
     def read(self) -> DataFrame:
         """The published routes: mean and count over every applied archive."""
@@ -113,12 +136,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str, state: str | None = None
                     ) -> DataFrame:
     """Apply every archive of the flight table in ascending name order, each
     exactly once, and return the published route table afterwards."""
-    flights = tables.flights(spark, data_dir)
     refresh = RouteDelayRefresh(spark, state or work_dir(spark, "monthly_refresh"))
-    # One name per monthly archive: a short list, read once on the driver.
-    archives = sorted(r.archive for r in flights.select("archive").distinct().collect())
-    for archive in archives:
-        refresh.apply(flights, archive)
+    refresh.apply(tables.flights(spark, data_dir))
     return refresh.read()
 
 
@@ -141,3 +160,15 @@ SELECT origin, dest, SUM(arr_delay) / COUNT(*) AS avg_delay, COUNT(*) AS n_fligh
        MAX(archive) AS last_archive
 FROM ontime WHERE {_KEPT} GROUP BY origin, dest
 """
+
+
+def result_batched_sink(spark: SparkSession, data_dir: str, store: str | None = None,
+                        batch_size: int = 50) -> DataFrame:
+    """Send the route delay results to a keyed store, one connection per
+    partition and at most ``batch_size`` rows per request, and return what
+    the store holds afterwards."""
+    from airpulse.sinks.batched import FolderStore, batched_sink
+    results = delays.route_delay(tables.flights(spark, data_dir))
+    target = FolderStore(store or work_dir(spark, "route_delay_store"))
+    batched_sink(results, target, batch_size)
+    return target.read(spark, results.schema)

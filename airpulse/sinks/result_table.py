@@ -13,6 +13,7 @@ overwrites a table while it is being read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -66,12 +67,25 @@ class KeyedResultTable:
              .parquet(self.path))
         return publish_id
 
+    def publish_ids(self) -> set[int]:
+        """Ids of the publishes present, from the file listing (no data is read)."""
+        history = self._history()
+        if history is None:
+            return set()
+        return {int(m.group(1)) for f in history.inputFiles()
+                if (m := re.search(rf"/{PUBLISH_ID}=(\d+)/", f))}
+
     def read(self) -> DataFrame:
-        """The latest row of every key, with the columns that were published."""
+        """The latest row of every key, with the columns that were published.
+
+        With a single publish the rows are returned as written; otherwise one
+        aggregation picks, per key, the row of the largest publish id."""
         history = self._history()
         if history is None:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
         values = [c for c in history.columns if c not in self.keys and c != PUBLISH_ID]
+        if len(self.publish_ids()) == 1:
+            return history.select(*self.keys, *values)
         if not values:
             return history.select(*self.keys).distinct()
         latest = history.groupBy(*self.keys).agg(

@@ -35,10 +35,23 @@ def test_monthly_refresh_matches_one_pass_and_is_idempotent(spark, small_dir, sc
     assert_matches_sql(result, small_dir, refresh.MONTHLY_REFRESH_SQL)
     again = refresh.RouteDelayRefresh(spark, scratch)
     flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
-    assert again.apply(flights, "ontime_2008_01.zip") is False
+    assert again.apply(flights, ["ontime_2008_01.zip"]) == []
+    assert again.apply(flights) == []
     assert_matches_sql(again.read(), small_dir, refresh.MONTHLY_REFRESH_SQL)
 
 
+def test_monthly_refresh_one_archive_at_a_time_equals_one_backlog(spark, small_dir, scratch):
+    flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    archives = sorted(r[0] for r in flights.select("archive").distinct().collect())
+    stepwise = refresh.RouteDelayRefresh(spark, f"{scratch}/one")
+    for archive in archives:
+        assert stepwise.apply(flights, [archive]) == [archive]
+    assert_matches_sql(stepwise.read(), small_dir, refresh.MONTHLY_REFRESH_SQL)
+    # Each archive is one publish: the table as of archive N holds totals up to N.
+    history = spark.read.parquet(f"{scratch}/one/routes")
+    assert history.select("publish_id").distinct().count() == len(archives)
+
+
 def test_keyed_table_newer_row_wins_and_replay_is_idempotent(spark, scratch):
     table = KeyedResultTable(spark, f"{scratch}/t", ["k"])
     table.publish(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
@@ -64,3 +77,24 @@ def test_performance_extract_round_trips_as_text(spark, sf_dir, scratch):
     back = delimited_scan(spark, out, "performance")
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
     assert back.agg(F.count("*")).first()[0] == rows.count()
+
+
+def test_batched_sink_sends_every_row_in_small_requests(spark, sf_dir, scratch):
+    import os
+
+    from airpulse.sinks.batched import FolderStore, batched_sink
+    from pyspark.sql import functions as F
+
+    store = f"{scratch}/store"
+    held = refresh.result_batched_sink(spark, sf_dir, store=store, batch_size=50)
+    from airpulse.plans.rankings import ROUTE_MEAN_DELAY_SQL
+    assert_matches_sql(held, sf_dir, ROUTE_MEAN_DELAY_SQL)
+    for name in os.listdir(store):
+        with open(os.path.join(store, name)) as fh:
+            assert 1 <= sum(1 for _ in fh) <= 50
+    # A resend (as after a task retry) leaves the same content.
+    rows = spark.range(120).withColumn("v", F.col("id") * 2)
+    again = f"{scratch}/again"
+    batched_sink(rows.repartition(3), FolderStore(again), 50)
+    batched_sink(rows.repartition(3), FolderStore(again), 50)
+    assert FolderStore(again).read(spark, rows.schema).count() == 120
