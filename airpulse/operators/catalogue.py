@@ -9,6 +9,8 @@ matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -152,6 +154,9 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("actors", T.ArrayType(T.StringType())),
 ])
 
+# Sequence number of the catalogue item itself, ahead of every edit of its key.
+ITEM_SEQ = -1
+
 
 def _none(v):
     if v is None or isinstance(v, (list, tuple, np.ndarray)):
@@ -164,73 +169,107 @@ def _none(v):
     return v
 
 
-def _fold_edits(movie: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
-    """Apply one key's edits in edit_id order. ``base_edit_id`` says where the
-    unpatched info fields come from: 0 the catalogue item, an edit id that put,
-    -1 an info built from a patch."""
-    if len(movie):
-        m = movie.iloc[0]
-        present, info_null, base = True, bool(m["info_null"]), 0
-        rating, plot, actors = _none(m["rating"]), _none(m["plot"]), _none(m["actors"])
-        key = (m["year"], m["title"])
-    else:
-        present, info_null, base = False, True, -1
-        rating = plot = actors = None
-        key = (edits.iloc[0]["year"], edits.iloc[0]["title"])
-    for e in edits.sort_values("edit_id").itertuples(index=False):
+class _KeyState:
+    """What the edits so far have made of one key. ``base`` says where the
+    unpatched info fields come from: 0 the catalogue item, an edit id that
+    put, -1 an info built from a patch."""
+
+    def __init__(self, year, title):
+        self.key = (year, title)
+        self.present, self.info_null, self.base = False, True, -1
+        self.rating = self.plot = self.actors = None
+
+    def apply(self, e) -> None:
         kind = e.kind
-        if kind == "put":
-            present, base = True, int(e.edit_id)
-            info_null = bool(e.put_info_null)
-            rating, plot, actors = _none(e.put_rating), _none(e.put_plot), _none(e.put_actors)
+        if kind == "_item":
+            self.present, self.info_null, self.base = True, bool(e.put_info_null), 0
+            self.rating, self.plot, self.actors = (_none(e.put_rating), _none(e.put_plot),
+                                                   _none(e.put_actors))
+        elif kind == "put":
+            self.present, self.info_null, self.base = True, bool(e.put_info_null), int(e.seq)
+            self.rating, self.plot, self.actors = (_none(e.put_rating), _none(e.put_plot),
+                                                   _none(e.put_actors))
         elif kind == "set":
-            if not present or info_null:
-                present, info_null, base = True, False, -1
-                rating, plot, actors = _none(e.rating), _none(e.plot), _none(e.actors)
+            rating, plot, actors = _none(e.rating), _none(e.plot), _none(e.actors)
+            if not self.present or self.info_null:
+                self.present, self.info_null, self.base = True, False, -1
+                self.rating, self.plot, self.actors = rating, plot, actors
             else:
-                rating = _none(e.rating) if _none(e.rating) is not None else rating
-                plot = _none(e.plot) if _none(e.plot) is not None else plot
-                actors = _none(e.actors) if _none(e.actors) is not None else actors
-        elif not present or info_null:
-            continue
+                self.rating = rating if rating is not None else self.rating
+                self.plot = plot if plot is not None else self.plot
+                self.actors = actors if actors is not None else self.actors
+        elif not self.present or self.info_null:
+            return
         elif kind == "increment":
-            if rating is not None and _none(e.delta) is not None:
-                rating = rating + e.delta
+            delta = _none(e.delta)
+            if self.rating is not None and delta is not None:
+                self.rating = self.rating + delta
         elif kind == "remove_first_actor":
-            if actors is not None and len(actors) > 3:
-                actors = list(actors)[1:]
+            if self.actors is not None and len(self.actors) > 3:
+                self.actors = list(self.actors)[1:]
         elif kind == "delete_if":
-            if rating is not None and rating <= 5:
-                present, info_null, base = False, True, -1
-                rating = plot = actors = None
-    if not present:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in _FOLD_SCHEMA.fields})
-    return pd.DataFrame([{
-        "year": key[0], "title": key[1], "info_null": info_null, "base_edit_id": base,
-        "rating": rating, "plot": plot,
-        "actors": None if actors is None else [str(a) for a in actors]}])
+            if self.rating is not None and self.rating <= 5:
+                self.present, self.info_null, self.base = False, True, -1
+                self.rating = self.plot = self.actors = None
+
+    def row(self) -> dict | None:
+        if not self.present:
+            return None
+        return {"year": self.key[0], "title": self.key[1], "info_null": self.info_null,
+                "base_edit_id": self.base, "rating": self.rating, "plot": self.plot,
+                "actors": None if self.actors is None else [str(a) for a in self.actors]}
+
+
+def _fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a partition whose rows are sorted by (year, title, seq): one key's
+    item and edits arrive together and in order, so only the current key's
+    state is held, however many edits it has."""
+    state: _KeyState | None = None
+    out: list[dict] = []
+    for batch in batches:
+        for e in batch.itertuples(index=False):
+            if state is None or state.key != (e.year, e.title):
+                if state is not None and (r := state.row()) is not None:
+                    out.append(r)
+                state = _KeyState(e.year, e.title)
+            state.apply(e)
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+            out = []
+    if state is not None and (r := state.row()) is not None:
+        out.append(r)
+    if out:
+        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
 
 
 def apply_edit_log(items: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply every edit to the item as left by earlier edits of its key, in
     ascending edit_id, and return the final catalogue.
 
-    Items without edits pass through untouched in Spark. Only edited keys are
-    co-grouped with their edits; a key's fold sees the few fields an edit can
-    change, and the untouched info fields are joined back afterwards from the
-    item or from the put that last replaced it."""
+    Items without edits pass through untouched in Spark. Edited items and
+    their edits are shuffled by key and sorted by (key, edit_id) within each
+    partition, and one pass over each sorted partition folds every key with
+    constant state, so a key with millions of edits is streamed, never
+    gathered. The fold sees only the fields an edit can change; the other
+    info fields are joined back from the item or the put that last replaced it."""
     items = items.select(*KEYS, "info")
     touched = edits.select(*KEYS).distinct()
     untouched = items.join(touched, KEYS, "left_anti")
-    movie_side = items.join(touched, KEYS, "left_semi").select(
-        *KEYS, F.col("info").isNull().alias("info_null"),
-        *[F.col(f"info.{c}").alias(c) for c in PATCHED])
-    edit_side = edits.select(
-        "edit_id", *KEYS, "kind", "rating", "plot", "actors", "delta",
+    nulls = [F.lit(None).cast(t) for t in ("string", RATING_TYPE.simpleString(), "string",
+                                           "array<string>", RATING_TYPE.simpleString())]
+    item_rows = items.join(touched, KEYS, "left_semi").select(
+        *KEYS, F.lit(ITEM_SEQ).cast("long").alias("seq"), F.lit("_item").alias("kind"),
+        *[n.alias(c) for n, c in zip(nulls, ["_unused", "rating", "plot", "actors", "delta"])],
+        F.col("info").isNull().alias("put_info_null"),
+        *[F.col(f"info.{c}").alias(f"put_{c}") for c in PATCHED])
+    edit_rows = edits.select(
+        *KEYS, F.col("edit_id").alias("seq"), "kind", F.lit(None).cast("string").alias("_unused"),
+        "rating", "plot", "actors", "delta",
         F.col("info").isNull().alias("put_info_null"),
         *[F.col(f"info.{c}").alias(f"put_{c}") for c in PATCHED])
-    folded = (movie_side.groupBy(*KEYS).cogroup(edit_side.groupBy(*KEYS))
-              .applyInPandas(_fold_edits, _FOLD_SCHEMA))
+    folded = (item_rows.unionByName(edit_rows).drop("_unused")
+              .repartition(*KEYS).sortWithinPartitions(*KEYS, "seq")
+              .mapInPandas(_fold_sorted, _FOLD_SCHEMA))
 
     puts = edits.filter(F.col("kind") == "put").select(
         F.col("edit_id").alias("base_edit_id"), F.col("info").alias("put_info"))

@@ -63,7 +63,7 @@ def wire_lines_publish(spark: SparkSession, data_dir: str, out: str | None = Non
                        ) -> DataFrame:
     """Render every flight as a message line and write the lines as text files
     (or to a message topic with ``fmt="kafka"``)."""
-    lines = wire_lines(tables.flights(spark, data_dir))
+    lines = wire_lines(tables.flights(spark, data_dir, per_row_work=True))
     lines_sink(lines, out or work_dir(spark, "wire_lines"), fmt, options)
     return lines
 

@@ -18,56 +18,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airpulse.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT, to_date
+from airpulse.functions.parsing import to_date
 from airpulse.schemas import DECODED_WIRE_COLUMNS, TAB_FIELDS, WIRE_FIELDS
 
-_STRIP = r"^[ \r]+|[ \r]+$"
-
-
-def _field(fields: Column, i: int) -> Column:
-    v = F.get(fields, i)
-    return F.when(v != F.lit(""), v)
-
-
-def _delay_ok(v: Column) -> Column:
-    return (v == F.lit("")) | v.rlike(DECIMAL_TEXT)
-
-
-def _int_ok(v: Column) -> Column:
-    return v.rlike(INTEGER_TEXT) & v.try_cast("int").isNotNull()
+_DEC = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))?"
+_INT = r"[+-]?[0-9]+"
+# A whole 14-field comma line: integer year, month, day and weekday, a
+# yyyy-MM-dd date, and an empty or decimal departure and arrival delay.
+WIRE_LINE = ("^" + ",".join([_INT] * 4 + [r"[0-9]{4}-[0-9]{2}-[0-9]{2}"] + ["[^,]*"] * 6
+                            + [_DEC, "[^,]*", _DEC]) + "$")
+# A whole 9-field tab line with an empty or decimal departure and arrival delay.
+TAB_LINE = "^" + "\t".join(["[^\t]*"] * 5 + [_DEC, "[^\t]*", _DEC, "[^\t]*"]) + "$"
 
 
 def classify_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
     """Every message with its decoded fields, ``layout`` and ``reject_reason``
-    (null for a valid message). Keeps the input columns."""
-    text = F.regexp_replace(F.col(line_col), _STRIP, "")
-    cols = messages.select("*", text.alias("_text"))
-    t = F.col("_text")
+    (null for a valid message). Keeps the input columns.
+
+    Validity is one anchored regular expression per layout plus the integer
+    and calendar-date checks, so the row filter stays cheap wherever the
+    optimizer places it; the fields are then cut with a single split."""
+    t = F.trim(F.col(line_col), F.lit(" \r"))
     is_tab = F.instr(t, "\t") > 0
-    tab = F.split(t, "\t", -1)
-    wire = F.split(t, ",", -1)
-
-    tab_ok = (F.size(tab) == len(TAB_FIELDS)) & _delay_ok(F.get(tab, 5)) & _delay_ok(F.get(tab, 7))
-    wire_ok = ((F.size(wire) == len(WIRE_FIELDS))
-               & _int_ok(F.get(wire, 0)) & _int_ok(F.get(wire, 1))
-               & _int_ok(F.get(wire, 2)) & _int_ok(F.get(wire, 3))
-               & to_date(F.get(wire, 4)).isNotNull()
-               & _delay_ok(F.get(wire, 11)) & _delay_ok(F.get(wire, 13)))
-    reason = (F.when(is_tab & (F.size(tab) != len(TAB_FIELDS)), F.lit("tab field count"))
-               .when(is_tab & ~tab_ok, F.lit("bad delay"))
-               .when(~is_tab & (F.size(wire) != len(WIRE_FIELDS)), F.lit("field count"))
-               .when(~is_tab & ~wire_ok, F.lit("bad number or date")))
+    fields = F.split(t, F.when(is_tab, F.lit("\t")).otherwise(F.lit(",")), -1)
+
+    def wire_int(i: int) -> Column:
+        return F.get(fields, i).try_cast("int").isNotNull()
+
+    wire_ok = (t.rlike(WIRE_LINE) & wire_int(0) & wire_int(1) & wire_int(2) & wire_int(3)
+               & to_date(F.get(fields, 4)).isNotNull())
+    reason = (F.when(is_tab, F.when(~t.rlike(TAB_LINE), F.lit("not a 9-field tab line")))
+               .otherwise(F.when(~wire_ok, F.lit("not a valid 14-field line"))))
 
     def pick(name: str) -> Column:
         wi = WIRE_FIELDS.index(name) if name in WIRE_FIELDS else None
         ti = TAB_FIELDS.index(name) if name in TAB_FIELDS else None
-        w = _field(wire, wi) if wi is not None else F.lit(None)
-        b = _field(tab, ti) if ti is not None else F.lit(None)
-        return F.when(is_tab, b).otherwise(w)
+        if wi is None and ti is None:
+            return F.lit(None).cast("string")
+        index = F.when(is_tab, F.lit(ti)).otherwise(F.lit(wi))
+        v = F.get(fields, index)
+        return F.when(v != F.lit(""), v)
 
     typed = []
     for name, dtype in DECODED_WIRE_COLUMNS:
-        if name in ("msg_id",):
+        if name == "msg_id":
             continue
         if name == "layout":
             typed.append(F.when(is_tab, F.lit("tab")).otherwise(F.lit("wire")).alias("layout"))
@@ -79,8 +73,8 @@ def classify_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
             typed.append(pick(name).try_cast("double").alias(name))
         else:
             typed.append(pick(name).alias(name))
-    return cols.select(*messages.columns, *typed, reason.alias("reject_reason"),
-                       F.col("_text").alias("stripped_line"))
+    return messages.select(*messages.columns, *typed, reason.alias("reject_reason"),
+                           t.alias("stripped_line"))
 
 
 def decode_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
