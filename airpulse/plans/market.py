@@ -15,8 +15,8 @@ def market_tuple_clean(spark: SparkSession, data_dir: str, rejects_to: str | Non
                        ) -> DataFrame:
     """Typed (line_no, passengers, origin, dest) from dumped tuples; rejected
     lines are written with their line number and reason to ``rejects_to``."""
-    parsed = pop.parse_market_tuples(
-        tables.read_table(spark, data_dir, "market_tuples", per_row_work=True).select("line_no", "line"))
+    lines = tables.read_table(spark, data_dir, "market_tuples", per_row_work=True)
+    parsed = pop.parse_market_tuples(lines.select("line_no", "line"))
     rejected = parsed.filter(F.col("reject_reason").isNotNull()) \
                      .select("line_no", "line", "reject_reason")
     rejected.write.mode("overwrite").parquet(rejects_to or work_dir(spark, "market_rejects"))
