@@ -17,9 +17,10 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def to_int(text: Column) -> Column:
-    """An integer written plainly or with a zero fraction (``3``, ``1.00``); else null."""
+    """An integer written plainly or with a zero fraction (``3``, ``1.00``); else null.
+    The plain form is tried first, so only fractional text pays for a second parse."""
     d = text.try_cast("double")
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    return F.coalesce(text.try_cast("int"), F.when(d == F.floor(d), d.try_cast("int")))
 
 
 def to_long(text: Column) -> Column:
@@ -27,7 +28,12 @@ def to_long(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A decimal number such as ``-8.00``; else null."""
+    """A number such as ``-8.00``; else null."""
+    return text.try_cast("double")
+
+
+def to_decimal_number(text: Column) -> Column:
+    """A plain decimal number such as ``-8.00`` (no exponent, no NaN); else null."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
