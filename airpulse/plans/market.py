@@ -41,6 +41,15 @@ def popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop.popularity_fit(pop.airport_passengers(market))
 
 
+def flight_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zipf and log-normal fit statistics of airport traffic (flights in plus
+    out), the same test as ``popularity_fit`` on flight counts instead of
+    passengers."""
+    from airpulse.operators.delays import airport_traffic
+    traffic = airport_traffic(tables.flights(spark, data_dir))
+    return pop.popularity_fit(traffic, "n_flights")
+
+
 _TOTALS = """
 SELECT airport, SUM(passengers) AS passengers FROM (
   SELECT origin AS airport, passengers FROM market WHERE passengers IS NOT NULL
@@ -81,3 +90,11 @@ FROM t
 WHERE len(tok) >= 3 AND regexp_full_match(tok[1], '[0-9]+')
   AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL
 """
+
+_FLIGHT_TOTALS = """
+SELECT airport, COUNT(*) AS passengers FROM (
+  SELECT origin AS airport FROM ontime UNION ALL SELECT dest AS airport FROM ontime) e
+GROUP BY airport
+"""
+
+FLIGHT_POPULARITY_FIT_SQL = POPULARITY_FIT_SQL.replace(_TOTALS, _FLIGHT_TOTALS)

@@ -8,6 +8,7 @@ CASES = [
     ("market_tuple_clean", market.market_tuple_clean, market.MARKET_TUPLE_CLEAN_SQL),
     ("airport_popularity", market.airport_popularity, market.AIRPORT_POPULARITY_SQL),
     ("popularity_fit", market.popularity_fit, market.POPULARITY_FIT_SQL),
+    ("flight_popularity_fit", market.flight_popularity_fit, market.FLIGHT_POPULARITY_FIT_SQL),
 ]
 
 
