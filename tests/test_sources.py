@@ -41,12 +41,14 @@ def test_archives_audit_and_quarantine(spark, scratch):
         zf.writestr("ontime_2008_01.csv", "\r\n".join([HEADER, *good]) + "\r\n")
     with open(os.path.join(folder, "ontime_bad.zip"), "wb") as fh:
         fh.write(b"not a zip")        # made up: a corrupt archive
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("a stray file")      # made up: not an archive at all
     with zipfile.ZipFile(os.path.join(folder, "ontime_2008_02.zip"), "w") as zf:
         zf.writestr("other.csv", HEADER)
     flights, audit = ingest.ontime_archive_ingest(spark, folder, os.path.join(scratch, "out"))
     got = {r.archive: (r.status, r.n_rows) for r in audit.collect()}
     assert got == {"ontime_2008_01.zip": ("ok", 4), "ontime_bad.zip": ("unreadable", 0),
-                   "ontime_2008_02.zip": ("member_missing", 0)}
+                   "ontime_2008_02.zip": ("member_missing", 0), "notes.txt": ("unreadable", 0)}
     rows = flights.orderBy("flight_num").collect()
     assert len(rows) == 2
     assert rows[1].tail_num == 'N "2", x' and rows[1].archive == "ontime_2008_01.zip"

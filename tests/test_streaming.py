@@ -121,3 +121,12 @@ def test_ingest_lands_every_valid_message_once(spark, landed, scratch):
     assert normalized(got.collect()) == normalized(want.collect())
     assert read_batches(spark, bad).count() == 2
     assert got.agg(F.countDistinct("msg_id")).first()[0] == got.count()
+
+
+def test_watermarked_pairing_keeps_in_order_pairs(spark, landed, scratch):
+    out, ckpt = os.path.join(scratch, "wm"), os.path.join(scratch, "ckpt")
+    sit.publish_candidates(spark, file_messages(spark, landed, max_files_per_trigger=1), out,
+                           ckpt, watermark="30 days").awaitTermination()
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(landed)
+    want = sit.itinerary_candidates(messages).collect()
+    assert normalized(read_batches(spark, out).collect()) == normalized(want)
