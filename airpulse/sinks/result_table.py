@@ -47,11 +47,8 @@ class KeyedResultTable:
             return None
 
     def last_publish_id(self) -> int:
-        history = self._history()
-        if history is None:
-            return -1
-        last = history.agg(F.max(PUBLISH_ID)).first()[0]
-        return -1 if last is None else int(last)
+        """The largest publish id present, -1 for an empty table (from the listing)."""
+        return max(self.publish_ids(), default=-1)
 
     def publish(self, rows: DataFrame, publish_id: int | None = None) -> int:
         """Write ``rows`` as one publish; returns its id."""
