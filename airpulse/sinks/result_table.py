@@ -72,6 +72,13 @@ class KeyedResultTable:
         return {int(m.group(1)) for f in history.inputFiles()
                 if (m := re.search(rf"/{PUBLISH_ID}=(\d+)/", f))}
 
+    def read_publish(self, publish_id: int) -> DataFrame:
+        """The rows of one publish (a partition-pruned read)."""
+        history = self._history()
+        if history is None:
+            raise FileNotFoundError(f"nothing has been published to {self.path}")
+        return history.filter(F.col(PUBLISH_ID) == F.lit(publish_id)).drop(PUBLISH_ID)
+
     def read(self) -> DataFrame:
         """The latest row of every key, with the columns that were published.
 

@@ -1,8 +1,7 @@
 """Landing the flight message stream as a typed table.
 
-Each micro-batch is decoded once; valid messages are appended to the flight
-table and invalid ones, with their offset, text and reason, to a quarantine
-table. Both writes go to the micro-batch's own partition, so after a restart
+Each micro-batch is decoded; valid messages are appended to the flight table
+and invalid ones, with their offset, text and reason, to a quarantine table. Both writes go to the micro-batch's own partition, so after a restart
 a replayed batch replaces its partition: nothing is lost or stored twice.
 """
 
@@ -26,16 +25,14 @@ def publish_ingest(spark: SparkSession, messages: DataFrame, flights_path: str,
     classified = classify_messages(messages)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            good = rows.filter(F.col("reject_reason").isNull()) \
-                       .select(*[n for n, _ in DECODED_WIRE_COLUMNS])
-            bad = rows.filter(F.col("reject_reason").isNotNull()) \
-                      .select("msg_id", "line", "reject_reason")
-            write_batch(good, flights_path, batch_id)
-            write_batch(bad, quarantine_path, batch_id)
-        finally:
-            rows.unpersist()
+        # Two writes over the micro-batch's own input; decoding is a cheap
+        # projection, so it is repeated rather than cached.
+        good = batch.filter(F.col("reject_reason").isNull()) \
+                    .select(*[n for n, _ in DECODED_WIRE_COLUMNS])
+        bad = batch.filter(F.col("reject_reason").isNotNull()) \
+                   .select("msg_id", "line", "reject_reason")
+        write_batch(good, flights_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
 
     return runner.start(classified, on_batch, checkpoint, "append", trigger,
                         state_partitions=state_partitions)
