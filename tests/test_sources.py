@@ -114,3 +114,25 @@ def test_partitioned_sink_prunes_by_month(spark, small_dir, scratch):
     plan = back.filter((F.col("year") == 2008) & (F.col("month") == 2))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
+
+
+def test_extract_layouts_and_missing_delay_fill(spark, small_dir, scratch):
+    from airpulse.functions.flights import fill_missing_delays
+    from airpulse.plans.extracts import flight_extract
+    from airpulse.sinks.text import delimited_sink
+    from airpulse.sources.delimited import delimited_scan
+
+    flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    assert flight_extract(flights, "airline_delay").columns == ["airline_id", "arr_delay"]
+    assert flight_extract(flights, "weekday_delay").columns == ["weekday", "arr_delay"]
+    for layout, cols in (("endpoints", ["origin", "dest"]),
+                         ("legs", ["flight_date", "carrier", "flight_num", "origin", "dest",
+                                   "crs_dep_time", "arr_delay", "cancelled", "diverted"])):
+        cut = flight_extract(flights, layout)
+        assert cut.columns == cols
+        out = os.path.join(scratch, layout)
+        delimited_sink(cut, out, sep="\t" if layout == "legs" else ",")
+        back = delimited_scan(spark, out, layout)
+        assert back.exceptAll(cut).count() == 0 and cut.exceptAll(back).count() == 0
+    filled = fill_missing_delays(flights)
+    assert filled.filter(F.col("dep_delay").isNull() | F.col("arr_delay").isNull()).count() == 0
