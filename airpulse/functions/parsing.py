@@ -18,9 +18,11 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def to_int(text: Column) -> Column:
     """An integer written plainly or with a zero fraction (``3``, ``1.00``); else null.
-    The plain form is tried first, so only fractional text pays for a second parse."""
+    Text with a decimal point goes straight to the decimal parse, so well-formed
+    input never takes the failing path of a cast."""
     d = text.try_cast("double")
-    return F.coalesce(text.try_cast("int"), F.when(d == F.floor(d), d.try_cast("int")))
+    plain = F.when(~text.contains("."), text.try_cast("int"))
+    return F.coalesce(plain, F.when(d == F.floor(d), d.try_cast("int")))
 
 
 def to_long(text: Column) -> Column:
