@@ -74,6 +74,7 @@ def test_apply_edits_equals_replay(spark, data_root, folder):
 
 
 def test_edge_cases(spark):
+    # Made-up catalogue items and requests.
     def info(rating, actors):
         return (None, None, rating, None, None, None, None, actors)
     items = spark.createDataFrame([

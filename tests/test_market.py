@@ -20,6 +20,7 @@ def test_job_matches_oracle(spark, data_root, folder, name, job, sql):
 
 
 def test_tuple_tokens(spark):
+    # Made-up dumped tuples, several deliberately malformed.
     lines = spark.createDataFrame(
         [(1, "(12, atl ,ord,x)"), (2, "(,ATL,ORD)"), (3, ""), (4, "(99999999999999999999,A,B)"),
          (5, "( 7 ; jfk\t[lax] )"), (6, "(1e3,A,B)"), (7, "(5,A)")],
