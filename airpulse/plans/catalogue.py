@@ -74,16 +74,19 @@ def movies_delete_low_rated(spark: SparkSession, data_dir: str, out: str | None
 
 
 def movies_of_year(spark: SparkSession, data_dir: str, year: int = 1985) -> DataFrame:
+    """All items of one year in binary title order."""
     return cat.items_of_year(_items(spark, data_dir), year)
 
 
 def movies_title_range(spark: SparkSession, data_dir: str, year: int = 1992, lo: str = "A",
                        hi: str = "L") -> DataFrame:
+    """Items of one year whose titles lie in an inclusive range, with genres and lead actor."""
     return cat.items_title_range(_items(spark, data_dir), year, lo, hi)
 
 
 def movies_year_scan(spark: SparkSession, data_dir: str, from_year: int = 1950,
                      to_year: int = 1959) -> DataFrame:
+    """Year, title and rating of every item in a year range (a full filtered scan)."""
     return cat.items_year_scan(_items(spark, data_dir), from_year, to_year)
 
 
