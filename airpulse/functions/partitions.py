@@ -10,7 +10,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     (default: the cluster's parallelism); otherwise a round-robin repartition
     to that many. A large input read from many files or row groups is left
     alone, while a single unsplittable file does not end up in one task."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df                    # a client session cannot see partitions; leave as is
+    if have >= want:
         return df
     return df.repartition(want)

@@ -60,7 +60,12 @@ def build_session(master: str | None = None, app_name: str = "airpulse",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a local one only when unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A client session without a local context: only the setting is available.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return configured or tempfile.mkdtemp(prefix="airpulse-checkpoints-")
     current = sc.getCheckpointDir()
     if current:
         return current
