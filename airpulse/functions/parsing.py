@@ -11,18 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def to_int(text: Column) -> Column:
-    """An integer written plainly or with a zero fraction (``3``, ``1.00``); else null.
-    Text with a decimal point goes straight to the decimal parse, so well-formed
-    input never takes the failing path of a cast."""
-    d = text.try_cast("double")
-    plain = F.when(~text.contains("."), text.try_cast("int"))
-    return F.coalesce(plain, F.when(d == F.floor(d), d.try_cast("int")))
+    """An integer written plainly or with a zero fraction (``3``, ``1.00``); else null."""
+    return F.when(text.rlike(WHOLE_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def to_long(text: Column) -> Column:
@@ -30,11 +27,6 @@ def to_long(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A number such as ``-8.00``; else null."""
-    return text.try_cast("double")
-
-
-def to_decimal_number(text: Column) -> Column:
     """A plain decimal number such as ``-8.00`` (no exponent, no NaN); else null."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
@@ -57,8 +49,3 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return to_date(text)
     return text.try_cast(data_type)
-
-
-def parse_failed(text: Column, data_type: T.DataType) -> Column:
-    """True when a present field does not parse as ``data_type``."""
-    return text.isNotNull() & (text != F.lit("")) & typed(text, data_type).isNull()

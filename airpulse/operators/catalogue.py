@@ -149,14 +149,12 @@ def items_as_json(items: DataFrame) -> DataFrame:
 
 _FOLD_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("title", T.StringType()),
-    T.StructField("info_null", T.BooleanType()), T.StructField("base_edit_id", T.LongType()),
+    T.StructField("info_null", T.BooleanType()), T.StructField("base", T.StringType()),
+    T.StructField("base_edit_id", T.LongType()),
     T.StructField("rating", RATING_TYPE), T.StructField("plot", T.StringType()),
     T.StructField("actors", T.ArrayType(T.StringType())),
 ])
 
-# Sequence number of the catalogue item itself, ahead of every edit of its key.
-ITEM_SEQ = -1
-
 
 def _none(v):
     if v is None or isinstance(v, (list, tuple, np.ndarray)):
@@ -171,28 +169,29 @@ def _none(v):
 
 class _KeyState:
     """What the edits so far have made of one key. ``base`` says where the
-    unpatched info fields come from: 0 the catalogue item, an edit id that
-    put, -1 an info built from a patch."""
+    unpatched info fields come from: the catalogue ``item``, the ``put`` with
+    ``base_edit_id``, or nowhere for an info built from a ``patch``."""
 
     def __init__(self, year, title):
         self.key = (year, title)
-        self.present, self.info_null, self.base = False, True, -1
+        self.present, self.info_null, self.base, self.base_edit_id = False, True, "patch", None
         self.rating = self.plot = self.actors = None
 
     def apply(self, e) -> None:
         kind = e.kind
         if kind == "_item":
-            self.present, self.info_null, self.base = True, bool(e.put_info_null), 0
+            self.present, self.info_null, self.base = True, bool(e.put_info_null), "item"
             self.rating, self.plot, self.actors = (_none(e.put_rating), _none(e.put_plot),
                                                    _none(e.put_actors))
         elif kind == "put":
-            self.present, self.info_null, self.base = True, bool(e.put_info_null), int(e.seq)
+            self.present, self.info_null, self.base = True, bool(e.put_info_null), "put"
+            self.base_edit_id = int(e.seq)
             self.rating, self.plot, self.actors = (_none(e.put_rating), _none(e.put_plot),
                                                    _none(e.put_actors))
         elif kind == "set":
             rating, plot, actors = _none(e.rating), _none(e.plot), _none(e.actors)
             if not self.present or self.info_null:
-                self.present, self.info_null, self.base = True, False, -1
+                self.present, self.info_null, self.base = True, False, "patch"
                 self.rating, self.plot, self.actors = rating, plot, actors
             else:
                 self.rating = rating if rating is not None else self.rating
@@ -209,20 +208,21 @@ class _KeyState:
                 self.actors = list(self.actors)[1:]
         elif kind == "delete_if":
             if self.rating is not None and self.rating <= 5:
-                self.present, self.info_null, self.base = False, True, -1
+                self.present, self.info_null, self.base = False, True, "patch"
                 self.rating = self.plot = self.actors = None
 
     def row(self) -> dict | None:
         if not self.present:
             return None
         return {"year": self.key[0], "title": self.key[1], "info_null": self.info_null,
-                "base_edit_id": self.base, "rating": self.rating, "plot": self.plot,
-                "actors": None if self.actors is None else [str(a) for a in self.actors]}
+                "base": self.base,
+                "base_edit_id": self.base_edit_id if self.base == "put" else None, "rating": self.rating, "plot": self.plot,
+                "actors": None if self.actors is None else list(self.actors)}
 
 
 def _fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a partition whose rows are sorted by (year, title, seq): one key's
-    item and edits arrive together and in order, so only the current key's
+    """Fold a partition whose rows are sorted by (year, title, seq), the item with
+    a null seq ahead of its edits: one key's rows arrive together and in order, so only the current key's
     state is held, however many edits it has."""
     state: _KeyState | None = None
     out: list[dict] = []
@@ -258,7 +258,7 @@ def apply_edit_log(items: DataFrame, edits: DataFrame) -> DataFrame:
     nulls = [F.lit(None).cast(t) for t in ("string", RATING_TYPE.simpleString(), "string",
                                            "array<string>", RATING_TYPE.simpleString())]
     item_rows = items.join(touched, KEYS, "left_semi").select(
-        *KEYS, F.lit(ITEM_SEQ).cast("long").alias("seq"), F.lit("_item").alias("kind"),
+        *KEYS, F.lit(None).cast("long").alias("seq"), F.lit("_item").alias("kind"),
         *[n.alias(c) for n, c in zip(nulls, ["_unused", "rating", "plot", "actors", "delta"])],
         F.col("info").isNull().alias("put_info_null"),
         *[F.col(f"info.{c}").alias(f"put_{c}") for c in PATCHED])
@@ -271,12 +271,12 @@ def apply_edit_log(items: DataFrame, edits: DataFrame) -> DataFrame:
               .repartition(*KEYS).sortWithinPartitions(*KEYS, "seq")
               .mapInPandas(_fold_sorted, _FOLD_SCHEMA))
 
-    puts = edits.filter(F.col("kind") == "put").select(
+    puts = edits.filter(F.col("kind") == "put").select(*KEYS,
         F.col("edit_id").alias("base_edit_id"), F.col("info").alias("put_info"))
     with_base = (folded.join(items.withColumnRenamed("info", "item_info"), KEYS, "left")
-                       .join(puts, "base_edit_id", "left"))
-    base = (F.when(F.col("base_edit_id") == 0, F.col("item_info"))
-             .when(F.col("base_edit_id") > 0, F.col("put_info")))
+                       .join(puts, [*KEYS, "base_edit_id"], "left"))
+    base = (F.when(F.col("base") == "item", F.col("item_info"))
+             .when(F.col("base") == "put", F.col("put_info")))
     base = F.coalesce(base, built_info(F.lit(None), F.lit(None), F.lit(None)))
     for name in PATCHED:
         base = base.withField(name, F.col(name).cast(MOVIE_INFO_SCHEMA[name].dataType))

@@ -35,12 +35,12 @@ def parse_market_tuples(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumn("_tokens", F.coalesce(tokens, F.array()))
     return parsed.select(
         *[c for c in lines.columns],
-        F.when(F.size("_tokens") >= 3, F.when(first.rlike("^[0-9]+$"), count))
+        F.when(F.size("_tokens") >= 3, F.when(first.rlike(r"^[0-9]+\z"), count))
          .alias("passengers"),
         F.upper(F.get(F.col("_tokens"), 1)).alias("origin"),
         F.upper(F.get(F.col("_tokens"), 2)).alias("dest"),
         F.when(F.size("_tokens") < 3, F.lit("fewer than three tokens"))
-         .when(~first.rlike("^[0-9]+$"), F.lit("count is not a number"))
+         .when(~first.rlike(r"^[0-9]+\z"), F.lit("count is not a number"))
          .when(count.isNull(), F.lit("count does not fit 64 bits"))
          .alias("reject_reason"))
 

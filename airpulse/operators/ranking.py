@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpulse.session import checkpoint_root
+
 ColumnOrName = Column | str
 
 
@@ -52,8 +54,10 @@ def global_positions(df: DataFrame, order: Sequence[ColumnOrName],
     """
     order_cols = _cols(order)
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Kept, as another run of the same plan may draw other range bounds.
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(int(n), *order_cols)
-                .withColumn("_part", F.spark_partition_id()))
+                .withColumn("_part", F.spark_partition_id()).checkpoint())
     within = Window.partitionBy("_part").orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(within))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

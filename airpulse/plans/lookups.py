@@ -1,9 +1,8 @@
 """Answering tables of requests against the delay results in one job each.
 
 A request table is reduced to its distinct keys and semi-joined to the
-results. Catalyst pushes a semi-join on grouping keys below the aggregate,
-so only flights of requested origins or routes are aggregated. The request
-side is broadcast only when its size has been checked.
+flights before they are aggregated, so only flights of requested origins or
+routes are. Spark broadcasts the request side if it measures it as small.
 """
 
 from __future__ import annotations
@@ -13,21 +12,19 @@ from pyspark.sql import functions as F
 
 from airpulse import tables
 from airpulse.operators import delays
-from airpulse.operators.joins import bounded_broadcast
 from airpulse.operators.ranking import top_k_per_group
 
 
 def requested_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct origins of requests that name no destination."""
     reqs = tables.read_table(spark, data_dir, "route_requests")
-    return bounded_broadcast(reqs.filter(F.col("dest").isNull()).select("origin").distinct())
+    return reqs.filter(F.col("dest").isNull()).select("origin").distinct()
 
 
 def requested_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed (origin, dest) of requests that name a destination."""
     reqs = tables.read_table(spark, data_dir, "route_requests")
-    return bounded_broadcast(reqs.filter(F.col("dest").isNotNull())
-                             .select("origin", "dest").distinct())
+    return reqs.filter(F.col("dest").isNotNull()).select("origin", "dest").distinct()
 
 
 def lookup_origin_carriers(results: DataFrame, origins: DataFrame, k: int = 10) -> DataFrame:
@@ -56,26 +53,30 @@ def lookup_route_delay(results: DataFrame, routes: DataFrame) -> DataFrame:
 
 def origin_carriers_for_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each requested origin's k carriers with the lowest mean departure delay."""
-    results = delays.origin_carrier_delay(tables.flights(spark, data_dir))
-    return lookup_origin_carriers(results, requested_origins(spark, data_dir), k)
+    wanted = requested_origins(spark, data_dir)
+    results = delays.origin_carrier_delay(tables.flights(spark, data_dir).join(wanted, ["origin"], "left_semi"))
+    return lookup_origin_carriers(results, wanted, k)
 
 
 def origin_dests_for_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each requested origin's k destinations with the lowest mean departure delay."""
-    results = delays.origin_dest_delay(tables.flights(spark, data_dir))
-    return lookup_origin_dests(results, requested_origins(spark, data_dir), k)
+    wanted = requested_origins(spark, data_dir)
+    results = delays.origin_dest_delay(tables.flights(spark, data_dir).join(wanted, ["origin"], "left_semi"))
+    return lookup_origin_dests(results, wanted, k)
 
 
 def route_airlines_for_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each requested route's k airlines with the lowest mean arrival delay."""
-    results = delays.route_airline_delay(tables.flights(spark, data_dir))
-    return lookup_route_airlines(results, requested_routes(spark, data_dir), k)
+    wanted = requested_routes(spark, data_dir)
+    results = delays.route_airline_delay(tables.flights(spark, data_dir).join(wanted, ["origin", "dest"], "left_semi"))
+    return lookup_route_airlines(results, wanted, k)
 
 
 def route_delay_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested route's mean arrival delay and flight count."""
-    results = delays.route_delay(tables.flights(spark, data_dir))
-    return lookup_route_delay(results, requested_routes(spark, data_dir))
+    wanted = requested_routes(spark, data_dir)
+    results = delays.route_delay(tables.flights(spark, data_dir).join(wanted, ["origin", "dest"], "left_semi"))
+    return lookup_route_delay(results, wanted)
 
 
 _COMPLETED = ("cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL "

@@ -9,7 +9,7 @@ answers over the same tables and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpulse import tables
@@ -52,7 +52,7 @@ def weekday_delay_ranking(spark: SparkSession, data_dir: str,
                           publish_to: str | None = None) -> DataFrame:
     """All weekdays ranked by mean arrival delay, with day names, published keyed by weekday."""
     means = delays.weekday_delay(tables.flights(spark, data_dir), "skip")
-    ranked = top_k(means, ["avg_delay", "weekday"], 7)
+    ranked = means.withColumn("rank", F.row_number().over(Window.orderBy("avg_delay", "weekday")))
     rows = ranked.select("rank", "weekday", day_name().alias("day_name"), "avg_delay",
                          "n_flights")
     return publish(spark, rows, ["weekday"], "weekday_delay_ranking", publish_to).orderBy("rank")

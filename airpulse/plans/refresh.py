@@ -7,10 +7,9 @@ location so the table being read is never overwritten.
 ``RouteDelayRefresh`` applies monthly archives one at a time. Each apply
 aggregates only that archive's rows (a pushed-down filter on ``archive``),
 merges the per-route sums and counts into the routes it touches, and
-publishes just those routes as one new publish of a keyed result table. The
-publish carries the archive's name, so the set of applied archives is read
-back from the table itself: a publish is all-or-nothing, and applying an
-archive that is already there changes nothing. State is (sum, count) per
+publishes just those routes. A ledger then records the archive with its
+publish; readers see recorded publishes only, so an apply that broke off leaves
+no trace, and applying an archive that is recorded changes nothing. State is (sum, count) per
 route, bounded by the number of routes, whatever the number of flights.
 """
 
@@ -24,9 +23,12 @@ from airpulse import tables
 from airpulse.functions.flights import completed
 from airpulse.operators import delays
 from airpulse.session import work_dir
-from airpulse.sinks.result_table import PUBLISH_ID, KeyedResultTable, upsert
+from airpulse.sinks.result_table import PUBLISH_ID, upsert
 
 ROUTE_KEYS = ["origin", "dest"]
+MEAN_DELAY = "sum_delay / n_flights AS avg_delay"
+PUBLISHED = ("origin string, dest string, sum_delay double, n_flights long, last_archive string, "
+             "applied_archive string, publish_id long")
 
 
 def route_delay_upsert(spark: SparkSession, data_dir: str,
@@ -57,26 +59,31 @@ class RouteDelayRefresh:
     with totals over every archive up to N. All pending archives are
     aggregated in one pass over the flights, and their running totals come
     from a window over (route, archive), so a backlog of many months costs one
-    scan and one write rather than one per month. A publish row carries its
-    archive's name, so the set of applied archives is read back from the table
-    itself; the ledger also records archives that had no kept rows."""
+    scan and one write rather than one per month. The ledger then takes up one
+    archive after the other, and readers see each state in turn."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = KeyedResultTable(spark, f"{path}/routes", ROUTE_KEYS)
+        self.routes_path = f"{path}/routes"
         self.ledger_path = f"{path}/applied"
 
-    def applied_archives(self) -> set[str]:
-        """Archives recorded in the ledger or carried by a publish of the table
-        (a bounded list: one name per month)."""
-        applied: set[str] = set()
-        for path, column in ((self.ledger_path, "archive"), (self.table.path, "applied_archive")):
-            try:
-                names = self.spark.read.parquet(path).select(column).distinct().collect()
-            except AnalysisException:
-                continue
-            applied.update(r[0] for r in names)
-        return applied
+    def ledger(self) -> dict[str, int]:
+        """The publish of every applied archive (a bounded list: one name per month)."""
+        try:
+            rows = self.spark.read.parquet(self.ledger_path).select("archive", "publish_id").collect()
+        except AnalysisException:
+            return {}
+        return {r.archive: r.publish_id for r in rows}
+
+    def _recorded(self, ledger: dict[str, int]) -> DataFrame:
+        """Published rows of the archives in the ledger, each under the publish recorded for it."""
+        published = self.spark.read.schema(PUBLISHED).parquet(self.routes_path)
+        known = self.spark.createDataFrame(list(ledger.items()), "applied_archive string, publish_id long")
+        return published.join(F.broadcast(known), ["applied_archive", PUBLISH_ID], "left_semi")
+
+    def _latest(self, ledger: dict[str, int]) -> DataFrame:
+        last = F.max(F.struct(PUBLISH_ID, "sum_delay", "n_flights", "last_archive")).alias("row")
+        return self._recorded(ledger).groupBy(*ROUTE_KEYS).agg(last).select(*ROUTE_KEYS, "row.*")
 
     def apply(self, flights: DataFrame, archives: list[str] | None = None) -> list[str]:
         """Apply the given archives (all archives of ``flights`` by default) that
@@ -84,10 +91,11 @@ class RouteDelayRefresh:
         if archives is None:
             # One name per monthly archive: a short list, read once on the driver.
             archives = [r[0] for r in flights.select("archive").distinct().collect()]
-        pending = sorted(set(archives) - self.applied_archives())
+        ledger = self.ledger()
+        pending = sorted(set(archives) - set(ledger))
         if not pending:
             return []
-        last_id = self.table.last_publish_id()
+        last_id = max(ledger.values(), default=-1)
         order = {a: last_id + 1 + i for i, a in enumerate(pending)}
         seq = F.create_map(*[x for a, i in order.items() for x in (F.lit(a), F.lit(i))])
 
@@ -101,7 +109,7 @@ class RouteDelayRefresh:
                                 F.sum("d_sum").over(w).alias("run_sum"),
                                 F.sum("d_n").over(w).alias("run_n"))
         if last_id >= 0:
-            base = self.table.read().select(
+            base = self._latest(ledger).select(
                 *ROUTE_KEYS, F.col("sum_delay").alias("b_sum"), F.col("n_flights").alias("b_n"),
                 F.col("last_archive").alias("b_last"))
             running = running.join(base, ROUTE_KEYS, "left")
@@ -118,18 +126,28 @@ class RouteDelayRefresh:
             F.col("archive").alias("applied_archive"),
             seq[F.col("archive")].cast("long").alias(PUBLISH_ID))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PUBLISH_ID).parquet(self.table.path))
-        (self.spark.createDataFrame([(a, i) for a, i in order.items()],
-                                    "archive string, publish_id long")
-             .write.mode("append").parquet(self.ledger_path))
+             .partitionBy(PUBLISH_ID).parquet(self.routes_path))
+        for entry in order.items():
+            (self.spark.createDataFrame([entry], "archive string, publish_id long").coalesce(1)
+                 .write.mode("append").parquet(self.ledger_path))
         return pending
 
     def read(self) -> DataFrame:
         """The published routes: mean and count over every applied archive."""
-        routes = self.table.read()
-        return routes.select(*ROUTE_KEYS,
-                             (F.col("sum_delay") / F.col("n_flights")).alias("avg_delay"),
-                             "n_flights", "last_archive")
+        return self._latest(self.ledger()).select(*ROUTE_KEYS, F.expr(MEAN_DELAY), "n_flights", "last_archive")
+
+    def history(self) -> DataFrame:
+        """The whole published table as it stood after each applied archive.
+
+        A route's row holds from its publish until the route's next one."""
+        ledger = self.ledger()
+        following = F.lead(PUBLISH_ID).over(Window.partitionBy(*ROUTE_KEYS).orderBy(PUBLISH_ID))
+        until = F.coalesce(following, F.lit(max(ledger.values(), default=-1) + 1)) - 1
+        states = self.spark.createDataFrame([(i, a) for a, i in ledger.items()], "state long, archive string")
+        return (self._recorded(ledger).withColumn("until", until)
+                .withColumn("state", F.explode(F.sequence(PUBLISH_ID, "until")))
+                .join(F.broadcast(states), "state")
+                .select("archive", *ROUTE_KEYS, F.expr(MEAN_DELAY), "n_flights", "last_archive"))
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, state: str | None = None
@@ -141,6 +159,13 @@ def monthly_refresh(spark: SparkSession, data_dir: str, state: str | None = None
     return refresh.read()
 
 
+def route_delay_history(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The published route table as it stood after each monthly archive was applied."""
+    refresh = RouteDelayRefresh(spark, state or work_dir(spark, "route_delay_history"))
+    refresh.apply(tables.flights(spark, data_dir))
+    return refresh.history()
+
+
 _KEPT = ("cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL "
          "AND arr_delay_minutes IS NOT NULL AND arr_delay IS NOT NULL")
 
@@ -162,6 +187,14 @@ FROM ontime WHERE {_KEPT} GROUP BY origin, dest
 """
 
 
+ROUTE_DELAY_HISTORY_SQL = f"""
+SELECT a.archive, origin, dest, SUM(arr_delay) / COUNT(*) AS avg_delay, COUNT(*) AS n_flights,
+       MAX(o.archive) AS last_archive
+FROM (SELECT DISTINCT archive FROM ontime) a JOIN ontime o ON o.archive <= a.archive
+WHERE {_KEPT} GROUP BY a.archive, origin, dest
+"""
+
+
 def result_batched_sink(spark: SparkSession, data_dir: str, store: str | None = None,
                         batch_size: int = 50) -> DataFrame:
     """Send the route delay results to a keyed store, one connection per
@@ -169,6 +202,6 @@ def result_batched_sink(spark: SparkSession, data_dir: str, store: str | None =
     the store holds afterwards."""
     from airpulse.sinks.batched import FolderStore, batched_sink
     results = delays.route_delay(tables.flights(spark, data_dir))
-    target = FolderStore(store or work_dir(spark, "route_delay_store"))
+    target = FolderStore(store or work_dir(spark, "route_delay_store"), ROUTE_KEYS)
     batched_sink(results, target, batch_size)
     return target.read(spark, results.schema)

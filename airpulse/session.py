@@ -6,9 +6,9 @@ work: AQE (coalescing, skew-join splitting, runtime broadcast conversion),
 UTC session time and no web UI.
 
 Working folders (result tables, stream checkpoints, staged files) live under
-the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. A local
-folder is created only when the session has none, which is the case in unit
-tests and single-machine runs.
+the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. A session
+without one uses the home folder of its default file system; only where that is
+the local disk, as in unit tests and single-machine runs, a temporary folder.
 """
 
 from __future__ import annotations
@@ -58,6 +58,15 @@ def build_session(master: str | None = None, app_name: str = "airpulse",
     return builder.getOrCreate()
 
 
+def default_root(spark: SparkSession) -> str:
+    """A working folder on the session's default file system."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    home = jvm.org.apache.hadoop.fs.FileSystem.get(conf).getHomeDirectory().toString()
+    if local_path(home) is not None:
+        return tempfile.mkdtemp(prefix="airpulse-checkpoints-")
+    return f"{home}/airpulse-checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a local one only when unset."""
     try:
@@ -71,7 +80,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="airpulse-checkpoints-")
+        configured = default_root(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -17,15 +17,22 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from airpulse.session import local_path
 
 
+#: Column of the stored files that tells runs apart.
+RUN = "_run"
+
+
 class Writer(Protocol):
     def send(self, rows: list[dict]) -> None: ...
 
@@ -64,36 +71,39 @@ def batched_sink(df: DataFrame, open_writer: Callable[[int], Writer], batch_size
 
 
 class FolderStore:
-    """Keeps each request as ``part-<partition>-<request>.jsonl`` in ``folder``.
+    """A keyed store of JSON Lines files in a mounted shared ``folder``.
 
-    A retried task writes the same file names again, so a resend replaces
-    its own requests."""
+    Each request is one file, named for its run, partition and number: a retried
+    task writes the same files again. Readers see, per key, the row of the latest
+    run, so sending another result replaces the rows whose keys it has."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, keys: list[str]):
+        self.folder, self.keys, self.run = folder, keys, time.time_ns()
 
     def __call__(self, partition_id: int) -> Writer:
-        return _FolderWriter(self.folder, partition_id)
+        return _FolderWriter(self.folder, self.run, partition_id)
 
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        return spark.read.schema(schema).json(self.folder)
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        sent = spark.read.schema(StructType([*schema.fields, StructField(RUN, LongType())])).json(self.folder)
+        values = [c for c in schema.names if c not in self.keys]
+        latest = sent.groupBy(*self.keys).agg(F.max(F.struct(RUN, *values)).alias("_row"))
+        return latest.select(*[c if c in self.keys else F.col(f"_row.{c}").alias(c) for c in schema.names])
 
 
 class _FolderWriter:
-    def __init__(self, folder: str, partition_id: int):
+    def __init__(self, folder: str, run: int, partition_id: int):
         self.root = local_path(folder)
         if self.root is None:
             raise ValueError("FolderStore needs a mounted file system path")
         os.makedirs(self.root, exist_ok=True)
-        self.partition_id = partition_id
-        self.requests = 0
+        self.run, self.partition_id, self.requests = run, partition_id, 0
 
     def send(self, rows: list[dict]) -> None:
-        name = f"part-{self.partition_id:05d}-{self.requests:06d}.jsonl"
+        name = f"part-{self.run}-{self.partition_id:05d}-{self.requests:06d}.jsonl"
         tmp = os.path.join(self.root, "." + name)
         with open(tmp, "w") as fh:
             for r in rows:
-                fh.write(json.dumps(r, default=str) + "\n")
+                fh.write(json.dumps({**r, RUN: self.run}, default=str) + "\n")
         os.replace(tmp, os.path.join(self.root, name))
         self.requests += 1
 

@@ -79,23 +79,34 @@ class KeyedResultTable:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
         return history.filter(F.col(PUBLISH_ID) == F.lit(publish_id)).drop(PUBLISH_ID)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key, with the columns that were published.
-
-        With a single publish the rows are returned as written; otherwise one
-        aggregation picks, per key, the row of the largest publish id."""
+    def _since_base(self) -> DataFrame:
+        """The newest base and the publishes after it, or every publish where there is no base."""
         history = self._history()
         if history is None:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
-        values = [c for c in history.columns if c not in self.keys and c != PUBLISH_ID]
-        if len(self.publish_ids()) == 1:
-            return history.select(*self.keys, *values)
-        if not values:
-            return history.select(*self.keys).distinct()
-        latest = history.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(PUBLISH_ID)).alias("_row"))
+        bases = KeyedResultTable(self.spark, f"{self.path}-base", self.keys)
+        newest = bases.last_publish_id()
+        if newest < 0:
+            return history
+        base = bases.read_publish(newest).withColumn(PUBLISH_ID, F.lit(newest).cast("long"))
+        return base.unionByName(history.filter(F.col(PUBLISH_ID) > newest))
+
+    def read(self) -> DataFrame:
+        """The latest row of every key, with the columns that were published.
+
+        One aggregation picks, per key, the row of the largest publish id; of rows
+        that repeat a key within a publish, the greatest."""
+        rows = self._since_base()
+        values = [c for c in rows.columns if c not in self.keys and c != PUBLISH_ID]
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct(PUBLISH_ID, *values)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def write_base(self) -> None:
+        """Store the latest view next to the table, so that readers no longer open
+        the publishes up to now. The rows that readers see stay the same."""
+        last = self.last_publish_id()
+        KeyedResultTable(self.spark, f"{self.path}-base", self.keys).publish(self.read(), last)
+
     def compact(self, new_path: str) -> KeyedResultTable:
         """Write the latest view once to ``new_path`` and return a table over it."""
         compacted = KeyedResultTable(self.spark, new_path, self.keys)
@@ -103,14 +114,6 @@ class KeyedResultTable:
         return compacted
 
 
-def publish_and_read(spark: SparkSession, rows: DataFrame, keys: Sequence[str],
-                     path: str) -> DataFrame:
-    """Publish ``rows`` to the keyed table at ``path`` and return what readers now see."""
-    table = KeyedResultTable(spark, path, keys)
-    table.publish(rows)
-    return table.read()
-
-
 SNAPSHOT_ID = "snapshot_id"
 
 

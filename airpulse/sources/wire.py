@@ -26,9 +26,9 @@ _INT = r"[+-]?[0-9]+"
 # A whole 14-field comma line: integer year, month, day and weekday, a
 # yyyy-MM-dd date, and an empty or decimal departure and arrival delay.
 WIRE_LINE = ("^" + ",".join([_INT] * 4 + [r"[0-9]{4}-[0-9]{2}-[0-9]{2}"] + ["[^,]*"] * 6
-                            + [_DEC, "[^,]*", _DEC]) + "$")
+                            + [_DEC, "[^,]*", _DEC]) + r"\z")
 # A whole 9-field tab line with an empty or decimal departure and arrival delay.
-TAB_LINE = "^" + "\t".join(["[^\t]*"] * 5 + [_DEC, "[^\t]*", _DEC, "[^\t]*"]) + "$"
+TAB_LINE = "^" + "\t".join(["[^\t]*"] * 5 + [_DEC, "[^\t]*", _DEC, "[^\t]*"]) + r"\z"
 
 
 def classify_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
@@ -91,12 +91,6 @@ def decode_with_lines(messages: DataFrame, line_col: str = "line") -> DataFrame:
                      .select(*[n for n, _ in DECODED_WIRE_COLUMNS], "stripped_line")
 
 
-def rejected_messages(messages: DataFrame, line_col: str = "line") -> DataFrame:
-    classified = classify_messages(messages, line_col)
-    return classified.filter(F.col("reject_reason").isNotNull()) \
-                     .select("msg_id", F.col(line_col).alias("line"), "reject_reason")
-
-
 # The same rules as SQL over a ``wire_messages`` view, for checking decoded output.
 DECODE_WIRE_SQL = r"""
 WITH s AS (

@@ -51,21 +51,14 @@ def start(stream: DataFrame, on_batch: BatchFunction, checkpoint: str,
     return writer.start()
 
 
-def run_until_drained(stream: DataFrame, on_batch: BatchFunction, checkpoint: str,
-                      output_mode: str = "update", timeout: float | None = None) -> None:
-    """Process every input available now, then stop; raises the query's error if any."""
-    query = start(stream, on_batch, checkpoint, output_mode, DRAIN)
-    query.awaitTermination(timeout)
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def stop_cleanly(query: StreamingQuery, poll_seconds: float = 0.2,
                  timeout: float = 120.0) -> None:
     """Stop between micro-batches: wait until no trigger is running, then stop.
-    The checkpoint then holds every committed batch and nothing half-done."""
+    The checkpoint then holds every committed batch and nothing half-done. A
+    batch that outlasts ``timeout`` goes on, and TimeoutError is raised."""
     deadline = time.monotonic() + timeout
-    while query.isActive and query.status.get("isTriggerActive") \
-            and time.monotonic() < deadline:
+    while query.isActive and query.status.get("isTriggerActive"):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"a micro-batch is still running after {timeout} s")
         time.sleep(poll_seconds)
     query.stop()

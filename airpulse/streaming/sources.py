@@ -28,13 +28,13 @@ def kafka_messages(spark: SparkSession, options: dict[str, str],
                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Messages of a Kafka topic; ``options`` carry the servers and topic.
 
-    The topic offset becomes ``msg_id`` (a single-partition topic keeps it
-    unique; with several partitions, offsets repeat across partitions)."""
+    ``msg_id`` is made of the topic partition and the offset within it, as
+    offsets repeat across partitions."""
     reader = spark.readStream.format("kafka").options(**options)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     raw = reader.load()
-    return raw.select(F.col("offset").alias("msg_id"),
+    return raw.select(F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset")).alias("msg_id"),
                       F.col("timestamp").alias("received_at"),
                       F.col("topic").alias("file_name"),
                       F.col("value").cast("string").alias("line"))

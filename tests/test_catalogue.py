@@ -98,3 +98,22 @@ def test_edge_cases(spark):
     rows = {r.title: (r.actors, r.applied) for r in report.collect()}
     assert rows == {"A": (["a", "b", "c"], False), "B": (["b", "c", "d"], True)}
     assert cat.items_get(items, edits).count() == 0
+
+
+def test_edit_log_keeps_null_actors_and_any_edit_id(spark):
+    from airpulse.operators.catalogue import apply_edit_log
+    from airpulse.schemas import MOVIE_SCHEMA
+
+    def info(**known):
+        return {**{f.name: None for f in MOVIE_SCHEMA["info"].dataType.fields}, **known}
+
+    items = spark.createDataFrame([(2000, "a", info(actors=["x", None], plot="old", genres=["g"]))], MOVIE_SCHEMA)
+    edits = [(0, "put", info(plot="new", actors=[None, "y"]), None), (5, "set", None, "newest")]
+    log = spark.createDataFrame(
+        [(i, 2000, "a", kind, put, None, plot, None, None) for i, kind, put, plot in edits],
+        "edit_id long, year int, title string, kind string, info " + MOVIE_SCHEMA["info"].dataType.simpleString()
+        + ", rating decimal(4,1), plot string, actors array<string>, delta decimal(4,1)")
+    only = apply_edit_log(items, log).collect()
+    assert len(only) == 1 and only[0].info.actors == [None, "y"]
+    assert only[0].info.plot == "newest" and only[0].info.genres is None
+    assert apply_edit_log(items, log.where("edit_id = 5")).first().info.actors == ["x", None]

@@ -1,10 +1,9 @@
-"""Generic helpers: result tables, checked broadcasts, global positions."""
+"""Generic helpers: result tables and global positions."""
 
 import random
 
 from pyspark.sql import functions as F
 
-from airpulse.operators.joins import bounded_broadcast
 from airpulse.operators.ranking import dense_rank_from_zero, global_positions
 from airpulse.sinks.result_table import KeyedResultTable, SnapshotTable
 
@@ -23,6 +22,33 @@ def test_compaction_keeps_the_latest_rows(spark, scratch):
     assert one.count() == 4
 
 
+def test_a_base_changes_no_rows_and_replays_land_once(spark, scratch):
+    table = KeyedResultTable(spark, f"{scratch}/t", ["k"])
+    for i in range(3):
+        table.publish(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, v int"))
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.write_base()
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.publish(spark.createDataFrame([("a", 2), ("k2", 2)], "k string, v int"), publish_id=2)
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.publish(spark.createDataFrame([("a", 9)], "k string, v int"))
+    assert ("a", 9) in [tuple(r) for r in table.read().collect()]
+
+
+def test_a_repeated_key_gives_one_row_for_any_number_of_publishes(spark, scratch):
+    table = KeyedResultTable(spark, f"{scratch}/t", ["k"])
+    table.publish(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int"))
+    assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
+    table.publish(spark.createDataFrame([("b", 0)], "k string, v int"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 2), ("b", 0)]
+
+
+def test_positions_stay_distinct_with_further_columns(spark):
+    df = spark.range(0, 400_000, 1, 16).select((F.col("id") * 7919 % 400_009).alias("v"), F.col("id").alias("more"))
+    got = global_positions(df, ["v"], num_partitions=8)
+    assert got.agg(F.count_distinct("position"), F.max("position")).first()[:] == (400_000, 400_000)
+
+
 def test_snapshot_readers_see_only_the_last_publish(spark, scratch):
     board = SnapshotTable(spark, f"{scratch}/s")
     board.publish(spark.createDataFrame([(1, "x"), (2, "y")], "rank int, k string"), 0)
@@ -30,16 +56,6 @@ def test_snapshot_readers_see_only_the_last_publish(spark, scratch):
     assert [tuple(r) for r in board.read().collect()] == [(1, "z")]
 
 
-def test_bounded_broadcast_hints_only_small_sides(spark):
-    small = bounded_broadcast(spark.range(10), max_rows=10)
-    large = bounded_broadcast(spark.range(11), max_rows=10)
-    joined_small = spark.range(1000).join(small, "id")
-    assert "ResolvedHint" in joined_small._jdf.queryExecution().analyzed().toString() \
-        or "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
-    assert "ResolvedHint" not in spark.range(1000).join(large, "id") \
-        ._jdf.queryExecution().analyzed().toString()
-
-
 def test_global_positions_and_dense_rank_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(f"a{i:04d}", rng.choice([0, 0, 0, 1, 5, 5, 9, 100, 2**40])) for i in range(500)]

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airpulse.plans import extracts, lookups, refresh
+from airpulse.plans import extracts, lookups, rankings, refresh
 from airpulse.sinks.result_table import KeyedResultTable, upsert
 from tests.oracle import assert_matches_sql
 
@@ -52,6 +52,38 @@ def test_monthly_refresh_one_archive_at_a_time_equals_one_backlog(spark, small_d
     assert history.select("publish_id").distinct().count() == len(archives)
 
 
+@pytest.mark.parametrize("lost", [[0], [1], [0, 2]])
+def test_refresh_ignores_publishes_that_the_ledger_lacks(spark, small_dir, scratch, lost):
+    """A run that broke off before it recorded anything, with some publishes in place."""
+    import os
+    import shutil
+
+    flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    refresh.RouteDelayRefresh(spark, f"{scratch}/whole").apply(flights)
+    for name in os.listdir(f"{scratch}/whole/routes"):
+        if name.startswith("publish_id=") and int(name.split("=")[1]) not in lost:
+            shutil.copytree(f"{scratch}/whole/routes/{name}", f"{scratch}/broken/routes/{name}")
+    again = refresh.RouteDelayRefresh(spark, f"{scratch}/broken")
+    assert len(again.apply(flights)) > 2
+    assert_matches_sql(again.read(), small_dir, refresh.MONTHLY_REFRESH_SQL)
+
+
+def test_history_shows_every_state(spark, small_dir, scratch):
+    assert_matches_sql(refresh.route_delay_history(spark, small_dir, scratch), small_dir,
+                       refresh.ROUTE_DELAY_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("job,group,size", [
+    (rankings.busiest_airports, [], 10), (rankings.lowest_delay_airlines, [], 10),
+    (rankings.origin_best_carriers, ["origin"], 10), (rankings.origin_best_dests, ["origin"], 10),
+    (rankings.route_best_airlines, ["origin", "dest"], 10)])
+def test_a_second_publish_returns_its_own_rows(spark, small_dir, sf_dir, scratch, job, group, size):
+    job(spark, small_dir, publish_to=scratch)
+    rows = job(spark, sf_dir, publish_to=scratch).toPandas()
+    ranks = rows.groupby(group)["rank"] if group else [(None, rows["rank"])]
+    assert all(sorted(r) == list(range(1, len(r) + 1)) and len(r) <= size for _, r in ranks)
+
+
 def test_keyed_table_newer_row_wins_and_replay_is_idempotent(spark, scratch):
     table = KeyedResultTable(spark, f"{scratch}/t", ["k"])
     table.publish(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
@@ -95,6 +127,12 @@ def test_batched_sink_sends_every_row_in_small_requests(spark, sf_dir, scratch):
     # A resend (as after a task retry) leaves the same content.
     rows = spark.range(120).withColumn("v", F.col("id") * 2)
     again = f"{scratch}/again"
-    batched_sink(rows.repartition(3), FolderStore(again), 50)
-    batched_sink(rows.repartition(3), FolderStore(again), 50)
-    assert FolderStore(again).read(spark, rows.schema).count() == 120
+    sent = FolderStore(again, ["id"])
+    batched_sink(rows.repartition(3), sent, 50)
+    batched_sink(rows.repartition(3), sent, 50)
+    assert sent.read(spark, rows.schema).count() == 120
+    # Another result replaces the rows whose keys it has, however it is partitioned.
+    newer = spark.range(100, 200).withColumn("v", F.lit(0).cast("long"))
+    batched_sink(newer.repartition(5), FolderStore(again, ["id"]), 7)
+    held = {r.id: r.v for r in sent.read(spark, rows.schema).collect()}
+    assert held == {**{k: 2 * k for k in range(100)}, **{k: 0 for k in range(100, 200)}}

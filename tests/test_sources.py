@@ -17,12 +17,12 @@ HEADER = ",".join(n for n, _ in FLIGHT_COLUMNS if n != "archive")
 
 
 def row(**over):
-    base = dict(year="2008", month="1", day="24", weekday="4", flight_date="2008-01-24",
-                airline_id="19805", carrier="AA", flight_num="1336", origin="DFW", dest="STL",
-                crs_dep_time="0705", dep_delay="-8.00", dep_del15="0.00", dep_time="0657",
-                crs_arr_time="0845", arr_time="0831", arr_delay="-14.00",
+    base = dict(year="2008", month="1", day="12", weekday="6", flight_date="2008-01-12",
+                airline_id="19999", carrier="ZQ", flight_num="417", origin="QAA", dest="QBB",
+                crs_dep_time="0930", dep_delay="-3.00", dep_del15="0.00", dep_time="0927",
+                crs_arr_time="1120", arr_time="1114", arr_delay="-6.00",
                 arr_delay_minutes="0.00", arr_del15="0.00", cancelled="0.00",
-                cancellation_code="", diverted="0.00", distance="550.00", tail_num="N1")
+                cancellation_code="", diverted="0.00", distance="333.00", tail_num="N1")
     base.update(over)
     return [base[n] for n, _ in FLIGHT_COLUMNS if n != "archive"]
 
@@ -52,7 +52,7 @@ def test_archives_audit_and_quarantine(spark, scratch):
     rows = flights.orderBy("flight_num").collect()
     assert len(rows) == 2
     assert rows[1].tail_num == 'N "2", x' and rows[1].archive == "ontime_2008_01.zip"
-    assert rows[0].dep_del15 == 0 and rows[0].arr_delay == -14.0
+    assert rows[0].dep_del15 == 0 and rows[0].arr_delay == -6.0
     bad = spark.read.parquet(os.path.join(scratch, "out", "quarantine")).collect()
     assert sorted(r.line_no for r in bad) == [3, 4]
 
@@ -67,8 +67,8 @@ def test_csv_scan_plain_gzip_and_wide(spark, scratch):
         fh.write(header + "\n" + quoted(row(origin=" lax ") + ["a.zip", "extra", "more"])
                  + "\n")
     got = ingest.ontime_csv_scan(spark, folder).orderBy("origin").collect()
-    assert [r.origin for r in got] == [" lax ", "DFW"]
-    assert got[0].archive == "a.zip" and got[1].cancelled == 0 and got[1].distance == 550.0
+    assert [r.origin for r in got] == [" lax ", "QAA"]
+    assert got[0].archive == "a.zip" and got[1].cancelled == 0 and got[1].distance == 333.0
 
 
 def test_market_scan_keeps_64_bit_counts(spark, scratch):
@@ -87,17 +87,17 @@ def test_market_scan_keeps_64_bit_counts(spark, scratch):
 
 
 def test_json_round_trip_keeps_exact_decimals(spark, scratch):
-    folder = os.path.join(scratch, "json")
-    os.makedirs(folder)
     docs = [{"year": 2000, "title": " Lost ", "info": {"rating": 5.5, "actors": ["A"]}},
             {"year": 2001, "title": "Été", "info": None}]
-    with open(os.path.join(folder, "array.json"), "w") as fh:
-        json.dump(docs, fh)
-    with open(os.path.join(folder, "lines.json"), "w") as fh:
-        fh.write(json.dumps({"year": 2002, "title": "X", "info": {"rating": 0.1}}) + "\n")
-    items = ingest.movies_json_load(spark, folder, os.path.join(scratch, "table"))
+    array, lines = os.path.join(scratch, "array.json"), os.path.join(scratch, "lines.json")
+    with open(array, "w") as fh:
+        json.dump(docs, fh, indent=2)
+    with open(lines, "w") as fh:
+        fh.write(json.dumps({"year": 2002, "title": "X", "info": {"rating": 0.1}}) + "\n{broken\n")
+    items = ingest.movies_json_load(spark, lines, os.path.join(scratch, "table"), arrays=array)
     assert items.schema == MOVIE_SCHEMA
     got = {r.title: r for r in items.collect()}
+    assert len(got) == items.count() == 3
     assert got[" Lost "].info.rating == Decimal("5.5") and got["Été"].info is None
     assert got["X"].info.rating == Decimal("0.1")
     exported = {r.title: json.loads(r.json) for r in items_as_json(items).collect()}
@@ -105,6 +105,47 @@ def test_json_round_trip_keeps_exact_decimals(spark, scratch):
     assert exported[" Lost "]["info"]["actors"] == ["A"]
 
 
+def test_damaged_archives_are_skipped_whole(spark, scratch):
+    folder = os.path.join(scratch, "zips")
+    os.makedirs(folder)
+    lines = "\r\n".join([HEADER, *[quoted(row(flight_num=str(k))) for k in range(30_000)]])
+
+    def archive(name, damage=None):
+        path = os.path.join(folder, f"{name}.zip")
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.writestr(f"{name}.csv", lines)
+        data = bytearray(open(path, "rb").read())
+        if damage:
+            damage(data, data.rindex(b"PK\x01\x02"))
+        open(path, "wb").write(data)
+
+    def both(offset, value):
+        """Change a header field in the local header and in the directory, which has it two bytes later."""
+        def damage(data, directory):
+            data[offset], data[directory + offset + 2] = value, value
+        return damage
+
+    # Made-up damage: a broken stream, a wrong checksum, an encrypted member and an unknown method.
+    archive("good")
+    archive("stream", lambda data, end: data.__setitem__(slice(end // 2, end // 2 + 400), b"\xff" * 400))
+    archive("checksum", lambda data, end: data.__setitem__(end + 16, data[end + 16] ^ 1))
+    archive("encrypted", both(6, 1))
+    archive("method", both(8, 77))
+    flights, audit = ingest.ontime_archive_ingest(spark, folder, os.path.join(scratch, "out"))
+    status = {r.archive: (r.status, r.n_rows) for r in audit.collect()}
+    assert status.pop("good.zip") == ("ok", 30_000)
+    assert set(status.values()) == {("unreadable", 0)} and len(status) == 4
+    assert flights.count() == 30_000
+
+
+def test_numbers_are_parsed_strictly(spark):
+    from airpulse.functions.parsing import to_double, to_int
+    texts = ["3", "3.00", "-3.", "NaN", "5d", "1e0", "12\r", "1.5", "7\n", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(to_int(F.col("t")), to_double(F.col("t")))
+    assert [tuple(r) for r in got.collect()] == [(3, 3.0), (3, 3.0), (-3, -3.0), *[(None, None)] * 4, (None, 1.5),
+                                                 *[(None, None)] * 3]
+
+
 def test_partitioned_sink_prunes_by_month(spark, small_dir, scratch):
     out = os.path.join(scratch, "flights")
     flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
