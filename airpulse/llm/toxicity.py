@@ -21,7 +21,7 @@ from airpulse.llm.terms import word_terms
 #: Term buckets; the most telling ones of the sample enter the model.
 N_BUCKETS, N_TERMS = 1 << 20, 1500
 #: Documents of each label that the model is fitted on, at most (about).
-SAMPLE_PER_LABEL = 6000
+SAMPLE_PER_LABEL = 4000
 
 
 @dataclass
