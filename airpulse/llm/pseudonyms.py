@@ -28,6 +28,8 @@ CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?!\d)"
 CANDIDATE = "|".join((EMAIL, PHONE, DATE, ADDRESS, CARD))
 #: The Gregorian calendar repeats after 400 years of 189 x 773 days.
 CYCLE_DAYS, CYCLE_HIGH, CYCLE_LOW = 146_097, 189, 773
+#: At least three of ten days of any cycle can be read back; this many moves in a row never miss them all.
+MOST_MOVES = 100
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -138,11 +140,23 @@ def other_day(day: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    """Another day in the same notation; day before month where both readings exist. Impossible dates stay."""
+    """Another day in the same notation; day before month where both readings exist. Impossible dates stay.
+
+    A day is moved on until it can be written and read back in its own notation:
+    in a year of four digits and, with the month first, after the 12th. So no two
+    dates share a pseudonym."""
+    def walk(day: Column, month_first: bool) -> Column:
+        def readable(day: Column) -> Column:
+            return F.year(day).between(1, 9999) & ((F.dayofmonth(day) > 12) | F.lit(not month_first))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_MOVES)), other_day(day, key),
+                           lambda now, _: F.when(readable(now), now).otherwise(other_day(now, key)))
+
     new = value
     for form, written in (("MM/dd/yyyy", "/"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", "."), ("yyyy-MM-dd", "-")):
         day = F.try_to_date(value, form)
-        new = F.when(value.contains(written) & day.isNotNull(), F.date_format(other_day(day, key), form)).otherwise(new)
+        new = F.when(value.contains(written) & day.isNotNull(),
+                     F.date_format(walk(day, form.startswith("MM")), form)).otherwise(new)
     return new
 
 
