@@ -1,6 +1,6 @@
 """Shards of near-equal size by a distributed histogram sort.
 
-Rows are ordered by a hash of their id. The bytes below candidate boundaries are
+Rows are ordered by a hash of their id and text. The bytes below candidate boundaries are
 counted exactly over all rows; candidates near each wanted boundary are refined
 until the boundary meets the tolerance. Then the rows are exchanged once, straight
 to their place in the order.
@@ -65,9 +65,11 @@ def splitters(rows: DataFrame, n_shards: int, tolerance: float) -> tuple[list[in
             probe.bits = finer
 
 
-def order_key(id_column: str) -> Column:
-    """A hash of the id from 0 to 2 ** 63 - 1, by which rows are ordered."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit("order"), F.col(id_column)), 1)
+def order_key() -> Column:
+    """A hash of id and text from 0 to 2 ** 63 - 1, by which rows are ordered.
+
+    With the text in it, many rows that share an id or have none still spread out."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("order"), "doc_id", "text"), 1)
 
 
 def shard_by_bytes(docs: DataFrame, n_shards: int = 8, tolerance: float = 0.001,
@@ -75,14 +77,14 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 8, tolerance: float = 0.001,
     """``docs`` with ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, without gaps).
 
     Shards have near-equal sums of text bytes plus one per row, so null and empty
-    texts count too. The order depends on doc_id alone: repeated rows are neighbours
-    in one shard, in either order, and so are rows without doc_id. Columns of the
-    input named shard or slot are replaced. An empty table gives an empty result.
+    texts count too. The order depends on doc_id and text alone: repeated rows are
+    neighbours in one shard, in either order. Columns of the input named shard or
+    slot are replaced. An empty table gives an empty result.
 
     Shards are written by several tasks each, of about ``part_bytes`` or less."""
     rows = docs.drop("shard", "slot")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    keys = stored(rows.select(order_key("doc_id").alias("key"), size.alias("size")), "shard-keys")
+    keys = stored(rows.select(order_key().alias("key"), size.alias("size")), "shard-keys")
     cuts, total = splitters(keys, n_shards, tolerance)
     n_parts = max(4, ceil(total / n_shards / part_bytes))
     edges = [0, *cuts, 1 << KEY_BITS]
@@ -102,7 +104,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 8, tolerance: float = 0.001,
     # A few bytes for each part of the output: small enough to send everywhere at any size.
     offsets = counts.select("place", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     in_part = Window.partitionBy("place").orderBy("key")
-    return (rows.select(F.struct("*").alias("doc"), order_key("doc_id").alias("key"))
+    return (rows.select(F.struct("*").alias("doc"), order_key().alias("key"))
             .withColumn("place", place(F.col("key")))
             .withColumn("number", F.row_number().over(in_part))
             .join(F.broadcast(offsets), "place")
