@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from airpulse.llm.common import bound, corpus, spread_join
 
-#: Characters from which a single line is a passage of its own, not part of a run.
-PASSAGE_CHARS = 250
+#: Characters from which a single line is a passage of its own, not part of a run. Lines of this
+#: length don't repeat by chance, and a passage of such lines goes whole whatever its neighbours are.
+PASSAGE_CHARS = 100
 #: A run of several lines counts as a passage from this many characters.
 LEAST_CHARS = 60
 
@@ -90,8 +91,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     split = bound(bound(F.col("chunks"), sorted_out), lambda marked: F.struct(
         F.array_join(texts(marked, False), "\n").alias("text"), texts(marked, True).alias("removed")))
-    return (chunked.withColumn("doc_id", F.col("doc.doc_id")).join(later, "doc_id", "left")
-            .select("doc", split.alias("split")).select("doc", "split.text", "split.removed"))
+    # The chunks are cut anew after the join, so that each text is exchanged once.
+    rejoined = docs.select(F.struct("*").alias("doc")).withColumn("doc_id", F.col("doc.doc_id")) \
+        .join(later, "doc_id", "left").select("doc", "seen", chunks_of(F.col("doc.text")).alias("chunks"))
+    return rejoined.select("doc", split.alias("split")).select("doc", "split.text", "split.removed")
 
 
 def line_dedup_report(spark: SparkSession, sf_dir: str) -> DataFrame:

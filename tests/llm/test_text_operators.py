@@ -125,6 +125,8 @@ def test_shards_are_whole_even_and_without_gaps(spark):
     assert shards.shard_by_bytes(table(spark, [])).count() == 0
     repeated = spark.createDataFrame([(1, "x")] * 50, "doc_id long, text string")
     assert shards.shard_by_bytes(repeated).count() == 50
+    nameless = spark.createDataFrame([(None, f"text {k}") for k in range(2000)], "doc_id long, text string")
+    assert shards.shard_by_bytes(nameless, n_shards=4).groupBy("shard").count().where("count > 450").count() == 4
 
 
 def test_repeated_passages_go_and_the_rest_stays(spark):
@@ -179,6 +181,27 @@ def test_pseudonyms_of_different_values_differ(spark):
     assert new.v.nunique() == new.d.nunique() == 1000
 
 
+def test_dates_of_both_notations_keep_apart(spark):
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(k) for k in range(366)]
+    values = sorted({day.strftime(form) for day in days for form in ("%m/%d/%Y", "%d/%m/%Y")})
+    values += ["9999-12-31", "0001-01-01", "31.12.9999"]
+    rows = pseudonyms.pseudonymise(table(spark, values), "key").collect()
+    assert len({r.text for r in rows}) == len(values)
+    assert all(re.sub(r"\d", "9", r.text) == re.sub(r"\d", "9", r.doc.text) for r in rows)
+
+
+def test_passages_of_a_few_lines_go_whatever_surrounds_them(spark):
+    def lines(seed, n):
+        draw = random.Random(seed)
+        return [" ".join("w%d" % draw.randrange(10_000) for _ in range(draw.randrange(20, 40))) for _ in range(n)]
+
+    passages = [lines(k, 2 + k % 3) for k in range(20)]
+    texts = ["\n".join([*lines(100 + k, 2), *passages[k % 20], *lines(200 + k, 2)]) for k in range(40)]
+    rows = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.text for r in rows[:20]] == texts[:20]
+    assert [r.text for r in rows[20:]] == ["\n".join(lines(100 + k, 2) + lines(200 + k, 2)) for k in range(20, 40)]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head>
 <body class="has-sidebar"><header><h2>Site</h2></header><nav><ul><li><a href="/">Home {0}</a></li></ul></nav><!-- <p>no</p> -->
 <div class="ad">Buy {0}</div><article><h1>Title {0}</h1><p>One<b> &amp; two<br>three {0}<p>Four {0}<div class="share">Like</div>
