@@ -135,14 +135,13 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     def line():
         return " ".join("w%d" % draw.randrange(10_000) for _ in range(8))
 
-    passage, long_line = [line() for _ in range(30)], " ".join(line() for _ in range(9))
+    passage, long_line = [line() for _ in range(12)], " ".join(line() for _ in range(9))
     plain = "\n".join(line() for _ in range(10))
     texts = ["\n".join([*(line() for _ in range(k)), *passage, *(line() for _ in range(3))]) for k in range(6)]
     texts += [f"{line()}\n{long_line}\n{line()}" for _ in range(3)] + [plain, None, "", "\n\n", plain]
     rows = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
     assert [r.text for r in rows[:1]] == texts[:1]
-    # Only lines at the passage's ends, in chunks shared with the lines around it, may stay.
-    assert all(sum(x in r.text for x in passage) <= 12 for r in rows[1:6])
+    assert not any(x in r.text for x in passage for r in rows[1:6])
     assert [long_line in r.text for r in rows[6:9]] == [True, False, False]
     assert [r.text for r in rows[9:13]] == [plain, None, "", "\n\n"] and len(rows[13].text) < 0.3 * len(plain)
     for row in rows:
@@ -202,6 +201,30 @@ def test_passages_of_a_few_lines_go_whatever_surrounds_them(spark):
     assert [r.text for r in rows[20:]] == ["\n".join(lines(100 + k, 2) + lines(200 + k, 2)) for k in range(20, 40)]
 
 
+def test_short_lines_go_as_a_run_whatever_surrounds_them(spark):
+    """Hard-wrapped text, and a list whose lines are a few characters long."""
+    def lines(seed, n, words):
+        draw = random.Random(seed)
+        return [" ".join("w%d" % draw.randrange(10_000) for _ in range(words)) for _ in range(n)]
+
+    wrapped, items = lines(1, 5, 11), lines(2, 25, 1)
+    around = [lines(10 + k, 6, 9) for k in range(8)]
+    texts = ["\n".join(own[:2] + wrapped + own[2:4] + items + own[4:]) for own in around]
+    texts.append("\n".join(around[0][:1] + wrapped[2:] + around[1][:1]))
+    rows = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert rows[0].text == texts[0]
+    assert [r.text for r in rows[1:8]] == ["\n".join(own) for own in around[1:]]
+    assert rows[1].removed == ["\n".join(wrapped), "\n".join(items)]
+    assert rows[8].text == "\n".join(around[0][:1] + around[1][:1])
+
+
+def test_lines_known_apart_stay_where_they_first_meet(spark):
+    a, b, c, d = ("a" * 50, "b" * 50, "c" * 50, "d" * 50)
+    texts = [f"{a}\n{c}", f"{d}\n{b}", f"{a}\n{b}", f"{a}\n{c}\nx", f"{d}\n{b}\ny", f"{a}\n{b}\nz"]
+    rows = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.text for r in rows] == [*texts[:3], "x", "y", "z"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head>
 <body class="has-sidebar"><header><h2>Site</h2></header><nav><ul><li><a href="/">Home {0}</a></li></ul></nav><!-- <p>no</p> -->
 <div class="ad">Buy {0}</div><article><h1>Title {0}</h1><p>One<b> &amp; two<br>three {0}<p>Four {0}<div class="share">Like</div>
