@@ -13,6 +13,7 @@ import json
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from zlib import crc32
 
@@ -38,7 +39,8 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
     th thead tr ul""".split())
 #: Elements that never hold main text.
 ASIDE = RAW | set("head nav aside footer form button select dialog menu".split())
-#: Words in class, id or role that name such parts, whatever the element.
+#: Words in class, id or role that name such parts, whatever the element. They don't count for a page's
+#: article and the elements around it: a layout that "has-sidebar" isn't one.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disclaimer disqus footer gdpr masthead menu menubar modal nav navbar
     navigation newsletter notice notices pager pagination popup promo promoted promotion related replies respond search
@@ -66,14 +68,18 @@ class Block:
     main: bool
     aside: bool
     heading: bool
+    #: The open elements that are named as set aside.
+    named: tuple[int, ...] = ()
 
 
 def parse(html: str | None) -> tuple[Node, list[Block]]:
     """The merged element tree of a page, and its blocks of text in page order."""
     root = Node("")
     blocks: list[Block] = []
-    # Open elements: name, node, in the main region, set aside.
-    stack: list[tuple[str, Node, bool, bool]] = [("", root, False, False)]
+    # Open elements: name, node, in the main region, set aside, and which of them are named as such.
+    stack: list[tuple[str, Node, bool, bool, tuple[int, ...]]] = [("", root, False, False, ())]
+    # The named elements around each main element, each article in one, and each other article.
+    around: dict[str, list[tuple[int, ...]]] = {"main": [], "inner": [], "article": []}
     pending: list[str] = []
     place = stack[0]
 
@@ -82,7 +88,7 @@ def parse(html: str | None) -> tuple[Node, list[Block]]:
         pending.clear()
         if text:
             heading = any(name in HEADINGS for name, *_ in stack[-3:])
-            blocks.append(Block(text, place[1], place[2], place[3], heading))
+            blocks.append(Block(text, place[1], place[2], place[3], heading, place[4]))
             place[1].texts.append(text)
 
     html, at = html or "", 0
@@ -90,11 +96,11 @@ def parse(html: str | None) -> tuple[Node, list[Block]]:
         token = TOKEN.search(html, at)
         text = html[at:token.start() if token else len(html)]
         if text:
-            if not pending or not stack[-1][3]:
+            if not pending or (stack[-1][3], len(stack[-1][4])) <= (place[3], len(place[4])):
                 if not "".join(pending).strip():
                     place = next(x for x in reversed(stack) if x[0] in BLOCK or x[0] == "")
-                    place = (place[0], place[1], stack[-1][2], stack[-1][3])
-            if stack[-1][3] == place[3]:
+                    place = (place[0], place[1], *stack[-1][2:])
+            if stack[-1][3:] == place[3:]:
                 pending.append(text)
         if not token:
             break
@@ -127,18 +133,32 @@ def parse(html: str | None) -> tuple[Node, list[Block]]:
                     break
         found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(token[3])} if token[3] else {}
         names = set(re.split(r"[^a-z0-9]+", " ".join(found.get(k, "") for k in ("class", "id", "role"))))
-        _, parent, main, aside = stack[-1]
+        _, parent, main, aside, named = stack[-1]
         here = name in ("article", "main") or "main" in names and "role" in found
         aside = aside or name in ASIDE or name == "header" and not main or "hidden" in found \
-            or found.get("aria-hidden") == "true" or name not in ("html", "body") and bool(names & ASIDE_NAMES)
+            or found.get("aria-hidden") == "true"
+        # An article within an article is a comment or a teaser.
+        outer = here and not (name == "article" and any(x[0] == "article" for x in stack))
+        if names & ASIDE_NAMES and name not in ("html", "body") and not outer:
+            named = (*named, token.start())
+        if outer and not aside:
+            around["main" if name != "article" else "inner" if main else "article"].append(named)
         label = name + "".join("." + x for x in found.get("class", "").split()[:1])
         node = parent.children.setdefault(label, Node(label))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        stack.append((name, node, (main or here) and not aside, aside))
+        stack.append((name, node, (main or here) and not aside, aside, named))
     close_block()
+    # Where some articles are in fewer named elements than others, the others are comments or teasers.
+    articles = around["inner" if around["main"] else "article"]
+    fewest = min(map(len, articles), default=0)
+    holders = {x for named in around["main"] for x in named}
+    holders |= {x for named in articles if len(named) == fewest for x in named}
+    for block in blocks:
+        block.aside = block.aside or not holders.issuperset(block.named)
+        block.main = block.main and not block.aside
     return root, blocks
 
 
@@ -218,22 +238,26 @@ def main_text(html: str | None, wrapper: str | None = None) -> str:
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) for each host, from all of its pages.
 
-    Tasks merge the pages they read into a wrapper per host; these are merged in
-    two steps, so that a host with most of the pages isn't gathered in one task.
-    Pages with the same main text count once in a task."""
+    Pages of a host with the same main text count once. Tasks merge the others into a
+    wrapper per host; these are merged in two steps, so that a host with most of the
+    pages isn't gathered in one task."""
     def fold(wrappers: dict[str, list], host: str, wrapper: list) -> None:
         wrappers[host] = merge(wrappers[host], wrapper) if host in wrappers else wrapper
 
-    def from_pages(batches):
-        wrappers: dict[str, list] = {}
-        seen: set[tuple[str, int]] = set()
+    def outlines(batches):
         for batch in batches:
+            rows = []
             for host, html in zip(batch.host, batch.html):
                 root, blocks = parse(html)
-                text = crc32("\n".join(b.text for b in blocks if not b.aside).encode("utf-8", "surrogatepass"))
-                if (host, text) not in seen:
-                    seen.add((host, text))
-                    fold(wrappers, host, outline(root))
+                text = "\n".join(b.text for b in blocks if not b.aside).encode("utf-8", "surrogatepass")
+                rows.append((host, blake2b(text, digest_size=16).digest(), json.dumps(outline(root))))
+            yield pd.DataFrame(rows, columns=["host", "text", "wrapper"], dtype="object")
+
+    def merged(batches):
+        wrappers: dict[str, list] = {}
+        for batch in batches:
+            for host, wrapper in zip(batch.host, batch.wrapper):
+                fold(wrappers, host, json.loads(wrapper))
         yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(x) for x in wrappers.values()]},
                            dtype="object")
 
@@ -244,7 +268,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(x) for x in wrappers.values()]})
 
     schema = "host string, wrapper string"
-    partial = pages.select("host", "html").mapInPandas(from_pages, schema)
+    distinct = (pages.select("host", "html").mapInPandas(outlines, "host string, text binary, wrapper string")
+                .groupBy("host", "text").agg(F.min("wrapper").alias("wrapper")))
+    partial = distinct.select("host", "wrapper").mapInPandas(merged, schema)
     halfway = partial.groupBy("host", (F.spark_partition_id() % 16).alias("share")).applyInPandas(join, schema)
     return halfway.groupBy("host").applyInPandas(join, schema)
 

@@ -244,6 +244,25 @@ def test_main_text_of_pages(spark):
     assert "Read us daily" in found[100]
 
 
+def test_copies_of_a_page_count_once_however_they_are_spread(spark):
+    copied = PAGE.format(9).replace("</article>", "<ul><li>Only here</ul></article>")
+    html = [PAGE.format(k) for k in range(9)] + [copied] * 40
+    rows = [(k, "http://a.example/%d" % k, text) for k, text in enumerate(html)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(20))
+    texts = {r.page.page_id: r.text for r in found.collect()}
+    assert all(texts[k].endswith("c9\n\nd9\n\nOnly here") for k in range(9, 49))
+
+
+@pytest.mark.parametrize("html", [
+    "<div class='has-sidebar'><article><p>Text <b>here</b></article><div class='sidebar'>Side</div></div>",
+    "<article class='post category-social'><p>Text here<div class='share'>Like</div></article>",
+    "<div class='no-banner'><main><p>Text here</main></div><div class='related'><article>Other</article></div>",
+    "<div class='has-sidebar'><article>Text here</article><div id='comments'><article>Reply</article></div></div>",
+    "<article>Text here<article class='comment'>Reply</article></article>"])
+def test_names_of_layouts_and_topics_leave_the_article(html):
+    assert pages.main_text(html) == "Text here"
+
+
 def test_tree_matching_counts_nodes_in_order():
     def tree(label, *children):
         return [label, 1, {}, list(children)]
