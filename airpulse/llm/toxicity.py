@@ -15,13 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.llm.common import bounded_sample, corpus, id_bucket
+from airpulse.llm.common import bounded_sample, corpus, id_bucket, stored
 from airpulse.llm.terms import word_terms
 
 #: Term buckets; the most telling ones of the sample enter the model.
 N_BUCKETS, N_TERMS = 1 << 20, 1500
 #: Documents of each label that the model is fitted on, at most (about).
-SAMPLE_PER_LABEL = 4000
+SAMPLE_PER_LABEL = 6000
 
 
 @dataclass
@@ -107,7 +107,28 @@ def fit(buckets: list[np.ndarray], labels: np.ndarray, n_terms: int = N_TERMS, n
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> FactorizationMachine:
+def only_telling(sample: DataFrame, n_terms: int) -> DataFrame:
+    """The rows of ``sample`` (doc_id, toxic, terms) with the ``n_terms`` terms that tell the labels apart best.
+
+    The terms are weighed as in ``telling_terms``, but where the rows are, so that
+    only those that enter the model are ever collected."""
+    toxic, docs = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    expected = F.col("total") * F.lit(toxic / max(docs, 1))
+    chi = F.pow(F.col("seen") - expected, F.lit(2)) / F.greatest(expected, F.lit(1e-9))
+    best = (sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+            .agg(F.sum("toxic").alias("seen"), F.count("*").alias("total")).where("total >= 3")
+            .select("term", chi.alias("chi")).orderBy(F.desc("chi"), "term").limit(n_terms))
+    chosen = np.array([row.term for row in best.collect()], np.int32)
+
+    @F.pandas_udf("array<int>")
+    def known(terms: pd.Series) -> pd.Series:
+        return pd.Series([np.intersect1d(found, chosen).astype(np.int32) for found in terms])
+
+    return sample.select("doc_id", "toxic", known("terms").alias("terms"))
+
+
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL,
+          n_terms: int = N_TERMS) -> FactorizationMachine:
     """Fit a machine on about ``per_label`` documents of each label.
 
     ``labels`` has doc_id and toxic (0 or 1; rows with null are passed over). The
@@ -119,8 +140,9 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     usable = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
     chosen = bounded_sample(usable, "toxic", "doc_id", per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .select("doc_id", "toxic", terms("text").alias("terms")).toPandas().sort_values("doc_id")
-    return fit([np.asarray(found, np.int32) for found in sample.terms], sample.toxic.to_numpy())
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), terms("text").alias("terms"))
+    rows = only_telling(stored(sample, "labelled-terms"), n_terms).toPandas().sort_values("doc_id")
+    return fit([np.asarray(found, np.int32) for found in rows.terms], rows.toxic.to_numpy(), n_terms)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

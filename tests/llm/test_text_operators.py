@@ -40,7 +40,7 @@ def test_toxicity_held_out(spark, data_root):
     found = toxicity.toxicity_report(spark, folder).join(
         corpus(spark, folder, "labels"), "doc_id").where("held_out and toxic is not null").toPandas()
     toxic = found[found.toxic == 1].predicted.mean()
-    assert toxic > 0.75 and found[found.toxic == 0].predicted.mean() < 0.01
+    assert toxic > 0.8 and found[found.toxic == 0].predicted.mean() < 0.01
 
 
 def test_machine_learns_a_pair_that_single_terms_miss():
@@ -57,6 +57,15 @@ def test_machine_learns_a_pair_that_single_terms_miss():
     assert toxicity.fit(docs[:3], np.zeros(3, int)).score("any") == 0.5
 
 
+def test_terms_are_selected_alike_before_and_after_collecting(spark):
+    rng = np.random.default_rng(2)
+    rows = [(k, k % 3 // 2, sorted({int(x) for x in rng.integers(0, 60, 9)})) for k in range(300)]
+    sample = spark.createDataFrame(rows, "doc_id long, toxic int, terms array<int>")
+    kept = toxicity.only_telling(sample, 20).toPandas().terms
+    best = toxicity.telling_terms([np.array(x[2]) for x in rows], np.array([x[1] for x in rows]), 20)
+    assert sorted({int(term) for terms in kept for term in terms}) == best.tolist()
+
+
 def plain_passages(text, items, window):
     """Positions of hit words and the ids of the items found, by trying every window everywhere."""
     def words(x):
