@@ -20,10 +20,13 @@ DIGITS, LETTERS, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789ab
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-         r"|\+\d{1,3}[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)")
-DATE = r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])(?:\d{2}/\d{2}/|\d{2}\.\d{2}\.)\d{4}(?!\d)"
+         r"|\+\d{1,3}[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)"
+         r"|\+(?=(?:[ .-]?\d){8})\d{1,3}(?:[ .-]\d{1,5}){2,5}(?!\d)"
+         r"|(?<![\d+.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)")
+DATE = r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])(?:\d{1,2}/\d{1,2}/|\d{1,2}\.\d{1,2}\.)\d{4}(?!\d)" \
+       r"|(?<![\d/])\d{4}/\d{2}/\d{2}(?![\d/])"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 #: Any value that may be personal; the kinds exclude each other by their form.
 CANDIDATE = "|".join((EMAIL, PHONE, DATE, ADDRESS, CARD))
 #: The Gregorian calendar repeats after 400 years of 189 x 773 days.
@@ -153,19 +156,20 @@ def date(value: Column, key: str) -> Column:
                            lambda now, _: F.when(readable(now), now).otherwise(other_day(now, key)))
 
     new = value
-    for form, written in (("MM/dd/yyyy", "/"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", "."), ("yyyy-MM-dd", "-")):
+    for form, written in (("M/d/yyyy", "/"), ("d/M/yyyy", "/"), ("d.M.yyyy", "."), ("yyyy/MM/dd", "/"),
+                          ("MM/dd/yyyy", "/"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", "."), ("yyyy-MM-dd", "-")):
         day = F.try_to_date(value, form)
         new = F.when(value.contains(written) & day.isNotNull(),
-                     F.date_format(walk(day, form.startswith("MM")), form)).otherwise(new)
+                     F.date_format(walk(day, form.startswith("M")), form)).otherwise(new)
     return new
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one candidate value; the value itself if it fails the check of its kind."""
     return (F.when(value.contains("@"), email(value, key))
-            .when(value.rlike(r"^[+(]"), phone(value, key))
+            .when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$"), phone(value, key))
             .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), address(value, key))
-            .when(value.rlike(r"^\d{4}-\d\d-\d\d$|^\d\d[./]\d\d[./]\d{4}$"), date(value, key))
+            .when(value.rlike(r"^\d{4}([-/])\d\d\1\d\d$|^\d\d?[./]\d\d?[./]\d{4}$"), date(value, key))
             .otherwise(card(value, key)))
 
 

@@ -181,6 +181,19 @@ def test_pseudonyms_keep_format_links_and_everything_else(spark):
     assert rows[-1].text == " ".join(given[value] for value in PERSONAL)
 
 
+def test_other_groupings_of_phones_dates_and_cards(spark):
+    # Identifiers made up for the test.
+    values = ["826-555-4081", "826.555.4081", "+44 20 7946 0958", "+33 6 12 34 56 78", "2021/03/04", "3/4/2021",
+              "3.4.2021", "3782 822463 10005", "3782-822463-10005"]
+    left = ["/2021/03/04/", "13/32/2021", "3782 822463 10006", "1826-555-4081"]
+    texts = table(spark, [f"x {v}, y" for v in values + left])
+    rows = pseudonyms.pseudonymise(texts, "key").orderBy("doc.doc_id").collect()
+    for value, row in zip(values, rows):
+        assert row.n_replaced == 1 and value not in row.text
+        assert re.sub(r"\d+", "9", row.text) == re.sub(r"\d+", "9", f"x {value}, y")
+    assert [r.text for r in rows[len(values):]] == [f"x {v}, y" for v in left]
+
+
 def test_pseudonyms_of_different_values_differ(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"),
                                       F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
