@@ -201,6 +201,7 @@ def manifest(docs: DataFrame, **carried: Column) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
     leaves = docs.select(tree.alias("tree"), "doc_id", "source", leaf_digest(F.col("text")).alias("digest"),
                          *[column.alias(name) for name, column in carried.items()])
+    leaves = stored(leaves, "manifest-digests")
     proved = stored(prove(leaves, ["doc_id", "digest"], "manifest"), "manifest-proofs")
     sources = proved.select(F.col("tree").alias("label"), F.col("root").alias("digest")).distinct()
     above = stored(prove(sources.withColumn("tree", F.lit("")), ["label"], "manifest-sources"), "manifest-root")
