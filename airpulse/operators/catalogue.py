@@ -153,9 +153,15 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("base_edit_id", T.LongType()),
     T.StructField("rating", RATING_TYPE), T.StructField("plot", T.StringType()),
     T.StructField("actors", T.ArrayType(T.StringType())),
+    T.StructField("edit_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("applied", T.BooleanType()),
 ])
 
 
+#: Sorts an item before its edits. Without nulls, pandas keeps the column in whole numbers.
+ITEM_SEQ = -(1 << 63)
+
+
 def _none(v):
     if v is None or isinstance(v, (list, tuple, np.ndarray)):
         return v
@@ -177,7 +183,8 @@ class _KeyState:
         self.present, self.info_null, self.base, self.base_edit_id = False, True, "patch", None
         self.rating = self.plot = self.actors = None
 
-    def apply(self, e) -> None:
+    def apply(self, e) -> bool:
+        """Apply one edit; returns whether it took effect."""
         kind = e.kind
         if kind == "_item":
             self.present, self.info_null, self.base = True, bool(e.put_info_null), "item"
@@ -193,23 +200,31 @@ class _KeyState:
             if not self.present or self.info_null:
                 self.present, self.info_null, self.base = True, False, "patch"
                 self.rating, self.plot, self.actors = rating, plot, actors
+            elif rating is None and plot is None and actors is None:
+                return False
             else:
                 self.rating = rating if rating is not None else self.rating
                 self.plot = plot if plot is not None else self.plot
                 self.actors = actors if actors is not None else self.actors
         elif not self.present or self.info_null:
-            return
+            return False
         elif kind == "increment":
             delta = _none(e.delta)
-            if self.rating is not None and delta is not None:
-                self.rating = self.rating + delta
+            if self.rating is None or delta is None:
+                return False
+            self.rating = self.rating + delta
         elif kind == "remove_first_actor":
-            if self.actors is not None and len(self.actors) > 3:
-                self.actors = list(self.actors)[1:]
+            if self.actors is None or len(self.actors) <= 3:
+                return False
+            self.actors = list(self.actors)[1:]
         elif kind == "delete_if":
-            if self.rating is not None and self.rating <= 5:
-                self.present, self.info_null, self.base = False, True, "patch"
-                self.rating = self.plot = self.actors = None
+            if self.rating is None or self.rating > 5:
+                return False
+            self.present, self.info_null, self.base = False, True, "patch"
+            self.rating = self.plot = self.actors = None
+        else:
+            return False
+        return True
 
     def row(self) -> dict | None:
         if not self.present:
@@ -221,44 +236,58 @@ class _KeyState:
 
 
 def _fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a partition whose rows are sorted by (year, title, seq), the item with
-    a null seq ahead of its edits: one key's rows arrive together and in order, so only the current key's
-    state is held, however many edits it has."""
+    """Fold a partition whose rows are sorted by (year, title, seq), the item
+    ahead of its edits: one key's rows arrive together and in order, so only the current key's
+    state is held, however many edits it has. Gives one row for each edit, saying whether it
+    was applied, and one without edit_id for each item that is left."""
     state: _KeyState | None = None
     out: list[dict] = []
+    empty = dict.fromkeys(_FOLD_SCHEMA.fieldNames())
     for batch in batches:
         for e in batch.itertuples(index=False):
             if state is None or state.key != (e.year, e.title):
                 if state is not None and (r := state.row()) is not None:
-                    out.append(r)
+                    out.append(empty | r)
                 state = _KeyState(e.year, e.title)
-            state.apply(e)
+            applied = state.apply(e)
+            if e.kind != "_item":
+                out.append(empty | {"year": e.year, "title": e.title, "edit_id": int(e.seq), "kind": e.kind, "applied": applied})
         if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+            yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames(), dtype=object)
             out = []
     if state is not None and (r := state.row()) is not None:
-        out.append(r)
+        out.append(empty | r)
     if out:
-        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames(), dtype=object)
 
 
 def apply_edit_log(items: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply every edit to the item as left by earlier edits of its key, in
-    ascending edit_id, and return the final catalogue.
+    ascending edit_id, and return the final catalogue."""
+    return edited_catalogue(items, edits, fold_edits(items, edits))
+
+
+def edit_outcomes(folded: DataFrame) -> DataFrame:
+    """Whether each edit request took effect, from ``fold_edits``. Requests that only read have no outcome."""
+    return (folded.filter("edit_id IS NOT NULL AND kind <> 'get'")
+                  .select("edit_id", *KEYS, "kind", "applied"))
 
-    Items without edits pass through untouched in Spark. Edited items and
+
+def fold_edits(items: DataFrame, edits: DataFrame) -> DataFrame:
+    """Replay the edits of every edited item in order.
+
+    Only edited items take part. They and
     their edits are shuffled by key and sorted by (key, edit_id) within each
     partition, and one pass over each sorted partition folds every key with
     constant state, so a key with millions of edits is streamed, never
-    gathered. The fold sees only the fields an edit can change; the other
-    info fields are joined back from the item or the put that last replaced it."""
+    gathered. The fold sees only the fields an edit can change. Its rows are
+    read by ``edited_catalogue`` and ``edit_outcomes``."""
     items = items.select(*KEYS, "info")
     touched = edits.select(*KEYS).distinct()
-    untouched = items.join(touched, KEYS, "left_anti")
     nulls = [F.lit(None).cast(t) for t in ("string", RATING_TYPE.simpleString(), "string",
                                            "array<string>", RATING_TYPE.simpleString())]
     item_rows = items.join(touched, KEYS, "left_semi").select(
-        *KEYS, F.lit(None).cast("long").alias("seq"), F.lit("_item").alias("kind"),
+        *KEYS, F.lit(ITEM_SEQ).alias("seq"), F.lit("_item").alias("kind"),
         *[n.alias(c) for n, c in zip(nulls, ["_unused", "rating", "plot", "actors", "delta"])],
         F.col("info").isNull().alias("put_info_null"),
         *[F.col(f"info.{c}").alias(f"put_{c}") for c in PATCHED])
@@ -267,13 +296,20 @@ def apply_edit_log(items: DataFrame, edits: DataFrame) -> DataFrame:
         "rating", "plot", "actors", "delta",
         F.col("info").isNull().alias("put_info_null"),
         *[F.col(f"info.{c}").alias(f"put_{c}") for c in PATCHED])
-    folded = (item_rows.unionByName(edit_rows).drop("_unused")
-              .repartition(*KEYS).sortWithinPartitions(*KEYS, "seq")
-              .mapInPandas(_fold_sorted, _FOLD_SCHEMA))
+    return (item_rows.unionByName(edit_rows).drop("_unused")
+            .repartition(*KEYS).sortWithinPartitions(*KEYS, "seq")
+            .mapInPandas(_fold_sorted, _FOLD_SCHEMA))
 
+
+def edited_catalogue(items: DataFrame, edits: DataFrame, folded: DataFrame) -> DataFrame:
+    """The catalogue that ``fold_edits`` leaves. Items without edits pass through; the info fields
+    that the fold didn't see are joined back from the item or the put that last replaced it."""
+    items = items.select(*KEYS, "info")
+    untouched = items.join(edits.select(*KEYS).distinct(), KEYS, "left_anti")
     puts = edits.filter(F.col("kind") == "put").select(*KEYS,
         F.col("edit_id").alias("base_edit_id"), F.col("info").alias("put_info"))
-    with_base = (folded.join(items.withColumnRenamed("info", "item_info"), KEYS, "left")
+    left = folded.filter("edit_id IS NULL").drop("edit_id", "kind", "applied")
+    with_base = (left.join(items.withColumnRenamed("info", "item_info"), KEYS, "left")
                        .join(puts, [*KEYS, "base_edit_id"], "left"))
     base = (F.when(F.col("base") == "item", F.col("item_info"))
              .when(F.col("base") == "put", F.col("put_info")))

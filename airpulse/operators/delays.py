@@ -73,6 +73,15 @@ def route_delay(flights: DataFrame, metric: str = "arr_delay",
     return mean_delay(flights, ["origin", "dest"], metric, missing)
 
 
+MONTHLY_AIRLINE_KEYS = ["year", "month", "airline_id", "carrier"]
+
+
+def monthly_airline_delay(flights: DataFrame) -> DataFrame:
+    """Flights by month and airline, all of them counted, with the mean of the arrival delays that are known."""
+    return flights.groupBy(*MONTHLY_AIRLINE_KEYS).agg(
+        F.avg("arr_delay").alias("avg_delay"), F.count(F.lit(1)).alias("n_flights"))
+
+
 def delay_by_policy(flights: DataFrame, keys: Sequence[str],
                     metric: str = "arr_delay") -> DataFrame:
     """Mean and count of ``metric`` under each missing-delay policy, side by side,

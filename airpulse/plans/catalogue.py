@@ -105,6 +105,17 @@ def movies_apply_edits(spark: SparkSession, data_dir: str, out: str | None = Non
                   "movies_apply_edits", out)
 
 
+def movies_apply_edits_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replay the whole edit log once, store the final catalogue, and return for every
+    edit request whether it took effect."""
+    path = out or work_dir(spark, "movies_apply_edits_report")
+    items, edits = _items(spark, data_dir), _edits(spark, data_dir)
+    cat.fold_edits(items, edits).write.mode("overwrite").parquet(f"{path}/replay")
+    folded = spark.read.parquet(f"{path}/replay")
+    cat.edited_catalogue(items, edits, folded).write.mode("overwrite").parquet(f"{path}/catalogue")
+    return cat.edit_outcomes(folded)
+
+
 MOVIES_GET_SQL = """
 SELECT year, title, info FROM movies
 WHERE (year, title) IN (SELECT (year, title) FROM movie_edits WHERE kind = 'get')

@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 PUBLISH_ID = "publish_id"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``current`` whose key has no update, plus every update row.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airpulse.functions.flights import endpoints
-from airpulse.operators.delays import mean_delay
+from airpulse.operators.delays import MONTHLY_AIRLINE_KEYS, mean_delay, monthly_airline_delay
 from airpulse.sinks.result_table import KeyedResultTable, SnapshotTable
 from airpulse.sources.wire import decode_messages
 from airpulse.streaming import runner
@@ -60,6 +60,12 @@ def route_means(decoded: DataFrame, metric: str = "arr_delay") -> DataFrame:
     return mean_delay(decoded, ["origin", "dest"], metric, "zero")
 
 
+def monthly_airline_means(decoded: DataFrame) -> DataFrame:
+    """Messages and mean arrival delay by month and airline, missing delays skipped. Only the
+    14-field layout carries a month."""
+    return monthly_airline_delay(decoded.filter(F.col("layout") == "wire"))
+
+
 # Name -> (result key, aggregate, output columns).
 RUNNING: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame], list[str]]] = {
     "airport_traffic": (["airport"], airport_counts, ["airport", "n_flights"]),
@@ -74,6 +80,8 @@ RUNNING: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame], list[str]]
                             ["origin", "dest", "airline_id", "carrier", "avg_delay",
                              "n_flights"]),
     "route_delay": (["origin", "dest"], route_means, ["origin", "dest", "avg_delay", "n_flights"]),
+    "monthly_airline_delay": (MONTHLY_AIRLINE_KEYS, monthly_airline_means,
+                              [*MONTHLY_AIRLINE_KEYS, "avg_delay", "n_flights"]),
 }
 
 
@@ -143,6 +151,8 @@ RUNNING_SQL = {
     "origin_dest_delay": _means_sql("origin, dest", "dep_delay"),
     "route_airline_delay": _means_sql("origin, dest, airline_id, carrier", "arr_delay"),
     "route_delay": _means_sql("origin, dest", "arr_delay"),
+    "monthly_airline_delay": "SELECT year, month, airline_id, carrier, AVG(arr_delay) AS avg_delay, COUNT(*) AS n_flights "
+                             "FROM decoded WHERE layout = 'wire' GROUP BY year, month, airline_id, carrier",
 }
 
 LEADERBOARD_SQL = """

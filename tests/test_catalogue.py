@@ -117,3 +117,39 @@ def test_edit_log_keeps_null_actors_and_any_edit_id(spark):
     assert len(only) == 1 and only[0].info.actors == [None, "y"]
     assert only[0].info.plot == "newest" and only[0].info.genres is None
     assert apply_edit_log(items, log.where("edit_id = 5")).first().info.actors == ["x", None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_edits_reported_as_applied_suffice(spark, data_root, scratch, folder):
+    data = f"{data_root}/{folder}"
+    report = {r.edit_id: r for r in catalogue.movies_apply_edits_report(spark, data, scratch).collect()}
+    movies, edits = ([r.asDict(recursive=True) for r in spark.read.parquet(f"{data}/{name}.parquet").collect()]
+                     for name in ("movies", "movie_edits"))
+    assert sorted(report) == sorted(e["edit_id"] for e in edits if e["kind"] != "get")
+    assert all(r.applied is not None for r in report.values())
+    final = normalized(replay(movies, edits))
+    needed = [e for e in edits if e["kind"] != "get" and report[e["edit_id"]].applied]
+    assert normalized(replay(movies, needed)) == final
+    assert normalized(spark.read.parquet(f"{scratch}/catalogue").collect()) == final
+
+
+def test_outcome_of_each_kind_of_edit(spark):
+    # Made-up items and requests, each with the outcome it must have.
+    info = MOVIE_SCHEMA["info"].dataType.simpleString()
+    items = spark.sql(f"""SELECT 2000 AS year, title, CAST(info AS {info}) AS info FROM VALUES
+        ('A', named_struct('d', NULL, 'r', NULL, 'rating', 4.8, 'g', NULL, 'p', NULL, 'k', NULL, 's', NULL,
+                           'actors', array('a', 'b', 'c', 'd'))), ('N', NULL) AS t(title, info)""")
+    requests = [("A", "set", {}, False), ("A", "set", {"plot": "new"}, True), ("A", "increment", {}, False),
+                ("A", "remove_first_actor", {}, True), ("A", "remove_first_actor", {}, False),
+                ("A", "increment", {"delta": Decimal("0.3")}, True), ("A", "delete_if", {}, False),
+                ("A", "increment", {"delta": Decimal("-0.1")}, True), ("A", "delete_if", {}, True),
+                ("A", "delete_if", {}, False), ("A", "increment", {"delta": Decimal("1.0")}, False), ("A", "set", {}, True),
+                ("N", "increment", {"delta": Decimal("1.0")}, False), ("N", "set", {}, True), ("N", "set", {}, False),
+                ("a", "put", {}, True), ("a", "delete_if", {}, False), ("a", "get", {}, None)]
+    big = 1 << 60
+    rows = [(big + k, 2000, title, kind, None, None, more.get("plot"), None, more.get("delta"))
+            for k, (title, kind, more, _) in enumerate(requests)]
+    edits = spark.createDataFrame(rows, f"edit_id long, year int, title string, kind string, info {info}, "
+                                        "rating decimal(4,1), plot string, actors array<string>, delta decimal(4,1)")
+    found = {r.edit_id: r.applied for r in cat.edit_outcomes(cat.fold_edits(items, edits)).collect()}
+    assert found == {big + k: applied for k, (*_, applied) in enumerate(requests) if applied is not None}

@@ -130,3 +130,39 @@ def test_watermarked_pairing_keeps_in_order_pairs(spark, landed, scratch):
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(landed)
     want = sit.itinerary_candidates(messages).collect()
     assert normalized(read_batches(spark, out).collect()) == normalized(want)
+
+
+def test_reports_count_each_message_once(spark, landed, scratch):
+    # The first file lands twice, and the stream stops and resumes in between.
+    from airpulse.streaming import reports
+    out, ckpt = os.path.join(scratch, "reports"), os.path.join(scratch, "reports-ckpt")
+
+    def drain():
+        stream = file_messages(spark, landed, max_files_per_trigger=1)
+        reports.publish_reports(spark, stream, out, ckpt).awaitTermination()
+        rows = KeyedResultTable(spark, out, ["line"]).read().collect()
+        return {r.line: r.n_deliveries for r in rows}, rows
+
+    first, rows = drain()
+    wire = [line.strip(" \r") for line in LINES if line.startswith("2008") and not line.endswith("NA")]
+    assert first == {line: wire.count(line) for line in wire} and max(first.values()) == 2
+    assert {r.dest for r in rows if r.flight_num == "10"} == {"BBB"}
+    spark.read.parquet(landed).limit(4).coalesce(1).write.mode("append").parquet(landed)
+    assert drain()[0] == first
+    land(spark, landed, [LINES[0] + "\r", LINES[0].replace("AAA", "aaa")], 900, 1)
+    again, _ = drain()
+    assert again == first | {LINES[0]: 3, LINES[0].replace("AAA", "aaa"): 1}
+
+
+def test_stream_and_archives_side_by_side(spark):
+    # Made-up flights and published stream rows, with keys on one side only and null keys.
+    from airpulse.operators.reconcile import compare_with_stream
+    archived = spark.createDataFrame(
+        [(2008, 1, "1", "AA", 4.0), (2008, 1, "1", "AA", None), (2008, 1, None, "AA", None), (2008, 2, "1", "AA", 6.0)],
+        "year int, month int, airline_id string, carrier string, arr_delay double")
+    streamed = spark.createDataFrame(
+        [(2008, 1, "1", "AA", 5.0, 1), (2008, 1, None, "AA", 3.0, 4), (2008, 1, "1", "aa", None, 2)],
+        "year int, month int, airline_id string, carrier string, avg_delay double, n_flights long")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in compare_with_stream(archived, streamed).collect()}
+    assert found == {(2008, 1, "1", "AA"): (2, 1, 1, 4.0, 5.0), (2008, 1, None, "AA"): (1, 4, -3, None, 3.0),
+                     (2008, 1, "1", "aa"): (0, 2, -2, None, None), (2008, 2, "1", "AA"): (1, 0, 1, 6.0, None)}
