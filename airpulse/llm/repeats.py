@@ -12,9 +12,9 @@ same place. The suffixes that start at anchors are sorted and merged over the cl
 4. The shared lengths that come with the merged order tell which strings around
    neighbouring anchors are equal.
 
-Groups of alike suffixes that reach over a boundary, or are very large, are settled by
-counting hashes of their strings over the whole cluster instead, so that no group has to
-fit in one task.
+Groups of alike suffixes that reach over a boundary, or are very large, are judged in parts.
+Each part also names the different strings that may have a twin in another part; their hashes
+are counted over the whole cluster, so that no group has to fit in one task.
 """
 
 from __future__ import annotations
@@ -32,20 +32,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.llm.common import corpus, stored
+from airpulse.llm.common import corpus, spread_join, stored
 from airpulse.session import work_dir
 
 #: Suffixes sorted together into one run, and those that one merging task takes on average.
 RUN_SUFFIXES, RANGE_SUFFIXES = 50_000, 30_000
 #: Suffixes drawn for each boundary between merging tasks.
 SAMPLES = 20
-#: Alike suffixes that are compared in one place; strings of larger groups are counted by hash.
+#: Alike suffixes that are compared in one place; larger groups are judged in parts.
 GROUP_SUFFIXES = 4096
 ANCHORS = "key binary, place int, head long"
 RUN = ("run long, shared array<int>, rest array<binary>, left array<binary>, twice array<boolean>, "
        "keys array<binary>, places array<int>, entries array<int>")
 SEGMENT = "range int, run long, first int, shared array<int>, rest array<binary>, left array<binary>, twice array<boolean>"
-FOUND = "run long, entry int, low int, high int, hash binary"
+FOUND = "run long, entry int, low int, high int, offsets array<int>, text binary"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -61,9 +61,9 @@ def gram_and_window(length: int) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=4)
-def powers(which: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random values of bytes, and the powers of an odd number and of its inverse modulo 2 ** 64."""
-    draw = np.random.default_rng(which)
+    draw = np.random.default_rng(1)
     base = int(draw.integers(1 << 62, 1 << 63)) * 8 + 3 & (1 << 64) - 1
     steps = [np.full(size, x, np.uint64) for x in (base, pow(base, -1, 1 << 64))]
     for step in steps:
@@ -75,8 +75,8 @@ def powers(which: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Hashes:
     """Hashes of all substrings of a text, each in constant time."""
 
-    def __init__(self, data: np.ndarray, which: int = 1):
-        values, up, self.down = powers(which, 1 << max(16, len(data).bit_length()))
+    def __init__(self, data: np.ndarray):
+        values, up, self.down = powers(1 << max(16, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * up[:len(data)], out=self.sums[1:])
 
@@ -237,17 +237,18 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int,
             node >>= 1
 
 
-def repeated_strings(group: list[tuple], length: int) -> np.ndarray:
+def repeated_strings(group: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray]:
     """For alike suffixes in order, which strings around their anchors occur more than once.
 
     ``group`` has (shared length, suffix, left part, whether twice in its run). Returns a table
-    with a row for each suffix and a column for each number of bytes before the anchor."""
+    with a row for each suffix and a column for each number of bytes before the anchor, and one
+    that marks each different string once."""
     widest = max(len(left) for _, _, left, _ in group)
     offsets = np.arange(widest + 1)
     before = np.zeros((len(group), widest), np.uint8)
     for k, (_, _, left, _) in enumerate(group):
         before[k, :len(left)] = np.frombuffer(left, np.uint8)[::-1]
-    values, up, _ = powers(1, 1 << 16)
+    values, up, _ = powers(1 << 16)
     key = np.zeros((len(group), widest + 1), np.uint64)
     np.cumsum(values[before] * up[:widest], axis=1, out=key[:, 1:])
     breaks = np.array([shared for shared, *_ in group])[:, None] < length - offsets
@@ -259,42 +260,41 @@ def repeated_strings(group: list[tuple], length: int) -> np.ndarray:
     order = np.lexsort((key, valid), axis=0)
     ranked, real = np.take_along_axis(key, order, 0), np.take_along_axis(valid, order, 0)
     same = (ranked[1:] == ranked[:-1]) & real[1:] & real[:-1]
-    twin = np.zeros_like(valid)
+    twin, new = np.zeros_like(valid), real.copy()
     twin[1:] |= same
     twin[:-1] |= same
-    again = np.zeros_like(valid)
+    new[1:] &= ~same
+    again, first = np.zeros_like(valid), np.zeros_like(valid)
     np.put_along_axis(again, order, twin, 0)
-    return found | again
+    np.put_along_axis(first, order, new, 0)
+    return found | again, first
 
 
 def merger(bounds: list[bytes], length: int):
     """Merge a range's segments and report the repeated strings around each suffix's anchor.
 
     Returns rows (run, entry, low, high): strings that start from ``low`` to ``high`` bytes before
-    the anchor are repeated. Where a group can't be judged here, a row for each of its strings
-    holds a hash instead."""
+    the anchor are repeated. For a group that is judged in parts, there are also rows (run, entry,
+    low, offsets, text): the strings ``offsets`` bytes before the anchor, which is ``low`` bytes into
+    the text, differ from each other and may have twins in other parts."""
     reach = length - gram_and_window(length)[1] + 1
 
-    def settle(group: list[tuple], rows: list[tuple]) -> None:
-        if len(group) == 1 and not group[0][4]:
+    def settle(group: list[tuple], rows: list[tuple], whole: bool) -> None:
+        if whole and len(group) == 1 and not group[0][4]:
             return
-        equal = all(group[0][2:4] == other[2:4] for other in group)
-        table = None if equal else repeated_strings([(g[0], *g[2:]) for g in group], length)
-        for k, (_, (run, entry), suffix, left, _) in enumerate(group):
-            if equal:
-                rows.append((run, entry, length - len(suffix), len(left), None))
-            else:
-                edges = np.flatnonzero(np.diff(table[k], prepend=False, append=False)).tolist()
-                rows += [(run, entry, low, high - 1, None) for low, high in zip(edges[::2], edges[1::2])]
-
-    def hashed(group: list[tuple], rows: list[tuple]) -> None:
-        for _, (run, entry), suffix, left, twice in group:
-            text = np.frombuffer(left + suffix, np.uint8)
-            pairs = np.stack([Hashes(text, which).all(length) for which in (1, 2)], axis=1)
-            for start, pair in enumerate(pairs):
-                rows.append((run, entry, len(left) - start, len(left) - start, pair.tobytes()))
-            if twice:
-                rows.append((run, entry, length - len(suffix), len(left), None))
+        if whole and all(group[0][2:4] == other[2:4] for other in group):
+            rows += [(*at, length - len(suffix), len(left), None, None) for _, at, suffix, left, _ in group]
+            return
+        table, first = repeated_strings([(g[0], *g[2:]) for g in group], length)
+        for k, (_, at, _, _, _) in enumerate(group):
+            edges = np.flatnonzero(np.diff(table[k], prepend=False, append=False)).tolist()
+            rows += [(*at, low, high - 1, None, None) for low, high in zip(edges[::2], edges[1::2])]
+        near = [length, *(shared for shared, *_ in group[1:]), length]
+        for k, (_, at, suffix, left, _) in enumerate(group if not whole else ()):
+            offsets = np.flatnonzero(first[k])
+            offsets = offsets[offsets >= length - max(near[k:k + 2])]
+            if len(offsets):
+                rows.append((*at, len(left), None, offsets.tolist(), left + suffix))
 
     def merge(table: pa.Table) -> pa.Table:
         number = table["range"][0].as_py()
@@ -305,10 +305,8 @@ def merger(bounds: list[bytes], length: int):
         large = False
 
         def close() -> None:
-            if large or group and group[0][2][:reach] in ends:
-                hashed(group, rows)
-            elif group:
-                settle(group, rows)
+            if group:
+                settle(group, rows, whole=not large and group[0][2][:reach] not in ends)
             group.clear()
 
         taken = [0] * len(segments)
@@ -324,7 +322,7 @@ def merger(bounds: list[bytes], length: int):
                           segments[k]["left"][place], segments[k]["twice"][place]))
         close()
         return pa.Table.from_arrays([pa.array(column, kind.type) for column, kind in zip(
-            zip(*rows) if rows else [[]] * 5, arrow_schema(FOUND))], schema=arrow_schema(FOUND))
+            zip(*rows) if rows else [[]] * 6, arrow_schema(FOUND))], schema=arrow_schema(FOUND))
 
     return merge
 
@@ -384,6 +382,24 @@ def boundaries(runs: DataFrame, n: int) -> list[bytes]:
     return sorted({drawn[len(drawn) * k // n] for k in range(1, n)}) if drawn else []
 
 
+def twins(parts: DataFrame, length: int) -> DataFrame:
+    """Strings that are repeated in other parts of their group, as rows (run, entry, low, high).
+
+    First, 1, 2, 4 and so on bytes before the anchor are looked up with the bytes after it, which
+    shows how far back a string can start and still have a twin. Only such strings are looked up."""
+    window = gram_and_window(length)[1]
+    before = F.explode(F.filter(F.array(*[F.lit(1 << k) for k in range(window.bit_length() - 1)]), lambda n: n <= F.col("low")))
+    tried = parts.select("run", "entry", "low", "text", before.alias("n")).select(
+        "run", "entry", "n", F.xxhash64("n", F.substring("text", F.col("low") - F.col("n") + 1, F.col("n") + length - window + 1)).alias("bytes"))
+    shared = spread_join(tried, tried.groupBy("bytes").count().where("count > 1").select("bytes"), "bytes")
+    reach = shared.groupBy("run", "entry").agg((2 * F.max("n")).alias("reach"))
+    near = F.explode(F.filter("offsets", lambda d: d < F.coalesce(F.col("reach"), F.lit(1))))
+    strings = parts.join(reach, ["run", "entry"], "left").select("run", "entry", "low", "text", near.alias("d")).select(
+        "run", "entry", "d", F.md5(F.substring("text", F.col("low") - F.col("d") + 1, F.lit(length))).alias("string"))
+    again = strings.join(strings.groupBy("string").count().where("count > 1"), "string", "left_semi")
+    return again.select("run", "entry", F.col("d").alias("low"), F.col("d").alias("high"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
@@ -400,18 +416,17 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                                             F.count("*").alias("copies")), "distinct_texts")
     found = texts.where(F.octet_length("text") >= length).select("key", "text").mapInArrow(anchor_finder(length), ANCHORS)
     repeated = found.groupBy("head").count().where("count > 1").select("head")
-    places = found.join(repeated, "head", "left_semi").groupBy("key").agg(F.collect_list("place").alias("places"))
+    places = spread_join(found, repeated, "head").groupBy("key").agg(F.collect_list("place").alias("places"))
     runs = stored(texts.join(places, "key").select("key", "text", "places").mapInArrow(run_sorter(length), RUN), "suffix-runs")
 
     total = runs.agg(F.sum(F.size("rest"))).first()[0] or 0
     bounds = boundaries(runs, ceil(total / RANGE_SUFFIXES) or 1)
     merged_rows = stored(runs.select("run", "shared", "rest", "left", "twice").mapInArrow(cutter(bounds), SEGMENT)
                          .groupBy("range").applyInArrow(merger(bounds, length), FOUND), "repeated-strings")
-    hashed = merged_rows.where("hash is not null")
-    again = hashed.join(hashed.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
+    alone = merged_rows.where("text is null").select("run", "entry", "low", "high")
     members = runs.select("run", F.explode(F.arrays_zip("entries", "keys", "places")).alias("m")).select(
         "run", F.col("m.entries").alias("entry"), F.col("m.keys").alias("key"), F.col("m.places").alias("place"))
-    ranges = (merged_rows.where("hash is null").unionByName(again).join(members, ["run", "entry"])
+    ranges = (alone.unionByName(twins(merged_rows.where("text is not null"), length)).join(members, ["run", "entry"])
               .groupBy("key").agg(F.collect_list(F.struct(
                   (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))).alias("ranges")))
     left = stored(texts.join(ranges, "key", "left").select("key", "text", "copies", "ranges")

@@ -41,7 +41,7 @@ def made_up_texts(seed, length):
     return texts
 
 
-@pytest.mark.parametrize("length, range_suffixes", [(40, 30_000), (40, 40), (101, 200)])
+@pytest.mark.parametrize("length, range_suffixes", [(40, 30_000), (40, 40), (101, 200), (400, 100)])
 def test_matches_plain_version(spark, monkeypatch, length, range_suffixes):
     monkeypatch.setattr(repeats, "RANGE_SUFFIXES", range_suffixes)
     texts = made_up_texts(length, length)
