@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
@@ -28,8 +29,10 @@ LEAST_PAGES = 8
 #: A node is template if its texts are at most this share of the pages that have it.
 VARIETY = 0.1
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: A tag ends at the first > outside a quoted value; a quote opens a value only after an equals sign.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>")
+MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+ATTRIBUTE = re.compile(r"([^\s=/>]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++))?+")
 #: Elements without content, and elements whose content isn't markup.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript template iframe svg math object".split())
@@ -39,16 +42,23 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
     th thead tr ul""".split())
 #: Elements that never hold main text.
 ASIDE = RAW | set("head nav aside footer form button select dialog menu".split())
-#: Words in class, id or role that name such parts, whatever the element. They don't count for a page's
-#: article and the elements around it: a layout that "has-sidebar" isn't one.
+#: Names in class, id or role that mark such parts, whatever the element. They don't count for a page's
+#: article and the elements around it.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disclaimer disqus footer gdpr masthead menu menubar modal nav navbar
     navigation newsletter notice notices pager pagination popup promo promoted promotion related replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split())
+#: Words that may stand beside them in a name: "share-buttons" is set aside, "share-price" isn't.
+LAYOUT_WORDS = set("""area article articles bar block body bottom box button buttons column container content form
+    header icons inner item items left link links list main module outer page panel post posts right row section site
+    slot top unit wrap wrapper""".split())
 #: Elements that close an open element of the same kind, up to the given parents.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"},
             "option": {"select"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Trees for alignment are at most this deep and this wide; elements beyond count for the one that holds them,
+#: or for the one without a class. The text isn't limited.
+MOST_DEPTH, MOST_LABELS = 200, 100
 
 
 @dataclass
@@ -61,6 +71,21 @@ class Node:
     template: bool = False
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element and what it passes on to the elements in it."""
+
+    name: str
+    node: Node
+    depth: int = 0
+    main: bool = False
+    aside: bool = False
+    #: The innermost element around the text that is named as set aside; 0 for none.
+    named: int = 0
+    #: The innermost element that makes a block of its text.
+    block: Element | None = None
+
+
 @dataclass
 class Block:
     text: str
@@ -68,18 +93,52 @@ class Block:
     main: bool
     aside: bool
     heading: bool
-    #: The open elements that are named as set aside.
-    named: tuple[int, ...] = ()
+    named: int
+
+
+def next_tag(html: str, at: int) -> tuple[int, int, str, str, str]:
+    """The next tag: where it starts and ends, "/" if it closes an element, its name and its attributes.
+
+    Comments and declarations have no name. A tag that is never finished takes the rest of the page."""
+    found = MARKUP.search(html, at)
+    if not found:
+        return len(html), len(html), "", "", ""
+    start = found.start()
+    if tag := TAG.match(html, start):
+        return start, tag.end(), tag[1], tag[2].lower(), tag[3]
+    if html.startswith("<!--", start):
+        end = html.find("-->", start + 2) + 3
+        return start, end if end > 2 else len(html), "", "", ""
+    unfinished = re.match("</?[a-zA-Z]", html[start:start + 3])
+    end = 0 if unfinished else html.find(">", start) + 1
+    return start, end or len(html), "", "", ""
+
+
+def sets_aside(name: str, attributes: dict[str, str]) -> bool:
+    """Whether class, id or role name an element as a part beside the main text.
+
+    The id of a heading is only an anchor and doesn't count."""
+    kinds = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    for given in " ".join(attributes.get(kind, "") for kind in kinds).split():
+        parts = set(re.split(r"[^a-z]+", given)) - {""}
+        if parts & ASIDE_NAMES and parts <= ASIDE_NAMES | LAYOUT_WORDS:
+            return True
+    return False
 
 
 def parse(html: str | None) -> tuple[Node, list[Block]]:
-    """The merged element tree of a page, and its blocks of text in page order."""
+    """The merged element tree of a page, and its blocks of text in page order.
+
+    The time grows with the length of the page, however its elements are nested."""
     root = Node("")
     blocks: list[Block] = []
-    # Open elements: name, node, in the main region, set aside, and which of them are named as such.
-    stack: list[tuple[str, Node, bool, bool, tuple[int, ...]]] = [("", root, False, False, ())]
+    stack = [Element("", root)]
+    stack[0].block = stack[0]
+    opened: Counter[str] = Counter()
+    # For each element named as set aside, the next such element around it, and how many there are up to it.
+    outer_named, level = [0], [0]
     # The named elements around each main element, each article in one, and each other article.
-    around: dict[str, list[tuple[int, ...]]] = {"main": [], "inner": [], "article": []}
+    around: dict[str, list[int]] = {"main": [], "inner": [], "article": []}
     pending: list[str] = []
     place = stack[0]
 
@@ -87,77 +146,86 @@ def parse(html: str | None) -> tuple[Node, list[Block]]:
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
         if text:
-            heading = any(name in HEADINGS for name, *_ in stack[-3:])
-            blocks.append(Block(text, place[1], place[2], place[3], heading, place[4]))
-            place[1].texts.append(text)
+            node = place.block.node
+            blocks.append(Block(text, node, place.main, place.aside, place.block.name in HEADINGS, place.named))
+            node.texts.append(text)
+
+    def close_from(depth: int) -> None:
+        for element in stack[depth:]:
+            opened[element.name] -= 1
+        del stack[depth:]
 
     html, at = html or "", 0
-    while True:
-        token = TOKEN.search(html, at)
-        text = html[at:token.start() if token else len(html)]
-        if text:
-            if not pending or (stack[-1][3], len(stack[-1][4])) <= (place[3], len(place[4])):
-                if not "".join(pending).strip():
-                    place = next(x for x in reversed(stack) if x[0] in BLOCK or x[0] == "")
-                    place = (place[0], place[1], *stack[-1][2:])
-            if stack[-1][3:] == place[3:]:
+    while at < len(html):
+        start, end, closing, name, written = next_tag(html, at)
+        text, now = html[at:start], stack[-1]
+        if text.strip() and (not pending or (now.aside, level[now.named]) < (place.aside, level[place.named])):
+            close_block()
+            place = now
+        # Parts set aside within a line of text are left out of it.
+        if pending or text.strip():
+            if (now.aside, now.named) == (place.aside, place.named):
                 pending.append(text)
-        if not token:
-            break
-        at = token.end()
-        name = (token[2] or "").lower()
-        if not name:
-            continue
+        at = end
         if name in BLOCK:
             close_block()
-        elif name == "br":
+        elif name == "br" and pending:
             pending.append(" ")
-        if token[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+        if not name or name in VOID:
             continue
-        if name in VOID:
+        if closing:
+            if opened[name]:
+                close_from(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].name == name))
             continue
-        if name in BLOCK and any(x[0] == "p" for x in stack):
-            while stack[-1][0] != "p":
-                stack.pop()
-            stack.pop()
-        if name in SIBLINGS:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in SIBLINGS[name]:
+        if name in BLOCK and opened["p"]:
+            close_from(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].name == "p"))
+        if name in SIBLINGS and opened[name]:
+            for depth in range(len(stack) - 1, max(0, len(stack) - MOST_DEPTH), -1):
+                if stack[depth].name in SIBLINGS[name]:
                     break
-                if stack[depth][0] == name:
-                    del stack[depth:]
+                if stack[depth].name == name:
+                    close_from(depth)
                     break
-        found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(token[3])} if token[3] else {}
-        names = set(re.split(r"[^a-z0-9]+", " ".join(found.get(k, "") for k in ("class", "id", "role"))))
-        _, parent, main, aside, named = stack[-1]
-        here = name in ("article", "main") or "main" in names and "role" in found
-        aside = aside or name in ASIDE or name == "header" and not main or "hidden" in found \
+        parent = stack[-1]
+        found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(written)} if written else {}
+        here = name in ("article", "main") or found.get("role") == "main"
+        aside = parent.aside or name in ASIDE or name == "header" and not parent.main or "hidden" in found \
             or found.get("aria-hidden") == "true"
         # An article within an article is a comment or a teaser.
-        outer = here and not (name == "article" and any(x[0] == "article" for x in stack))
-        if names & ASIDE_NAMES and name not in ("html", "body") and not outer:
-            named = (*named, token.start())
+        outer = here and not (name == "article" and opened["article"])
+        named = parent.named
+        if name not in ("html", "body") and not outer and sets_aside(name, found):
+            outer_named.append(named)
+            level.append(level[named] + 1)
+            named = len(level) - 1
         if outer and not aside:
-            around["main" if name != "article" else "inner" if main else "article"].append(named)
-        label = name + "".join("." + x for x in found.get("class", "").split()[:1])
-        node = parent.children.setdefault(label, Node(label))
+            around["main" if name != "article" else "inner" if parent.main else "article"].append(named)
+        node = parent.node
+        if parent.depth < MOST_DEPTH:
+            label = name + "".join("." + x for x in found.get("class", "").split()[:1])
+            if label not in node.children and len(node.children) >= MOST_LABELS:
+                label = name if name in BLOCK else ""
+            node = node.children.setdefault(label, Node(label))
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            ending = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            at = ending.end() if ending else len(html)
             continue
-        stack.append((name, node, (main or here) and not aside, aside, named))
+        element = Element(name, node, parent.depth + 1, (parent.main or here) and not aside, aside, named, parent.block)
+        if name in BLOCK:
+            element.block = element
+        stack.append(element)
+        opened[name] += 1
     close_block()
     # Where some articles are in fewer named elements than others, the others are comments or teasers.
     articles = around["inner" if around["main"] else "article"]
-    fewest = min(map(len, articles), default=0)
-    holders = {x for named in around["main"] for x in named}
-    holders |= {x for named in articles if len(named) == fewest for x in named}
+    fewest = min((level[named] for named in articles), default=0)
+    holders = {0}
+    for named in around["main"] + [x for x in articles if level[x] == fewest]:
+        while named not in holders:
+            holders.add(named)
+            named = outer_named[named]
     for block in blocks:
-        block.aside = block.aside or not holders.issuperset(block.named)
+        block.aside = block.aside or block.named not in holders
         block.main = block.main and not block.aside
     return root, blocks
 

@@ -18,11 +18,14 @@ from airpulse.llm.common import bound, corpus
 ROUNDS = 8
 DIGITS, LETTERS, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
+#: Possessive repeats, since the others take a stack frame for each label of a domain.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
          r"|\+\d{1,3}[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)"
          r"|\+(?=(?:[ .-]?\d){8})\d{1,3}(?:[ .-]\d{1,5}){2,5}(?!\d)"
          r"|(?<![\d+.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)")
+#: Country codes: no code is the start of another, so they are found in numbers without separators too.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])(?:\d{1,2}/\d{1,2}/|\d{1,2}\.\d{1,2}\.)\d{4}(?!\d)" \
        r"|(?<![\d/])\d{4}/\d{2}/\d{2}(?![\d/])"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
@@ -46,7 +49,7 @@ def shifted(half: Column, mac: Column, alphabet: str | None) -> Column:
         by = F.conv(F.substring(mac, at % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         found = F.lit(alphabet) if alphabet else F.when(symbol.between("0", "9"), DIGITS).otherwise(LETTERS)
         place = F.instr(found, symbol)
-        return F.when(place == 0, symbol).otherwise(
+        return F.when((place == 0) | (symbol == ""), symbol).otherwise(
             F.substring(found, F.pmod(place - 1 + by, F.length(found)) + 1, F.lit(1)))
 
     return bound(mac, lambda mac: F.array_join(
@@ -98,8 +101,9 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """A phone number of the same form; a country code that is set off stays."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """A phone number of the same form. The country code stays, so a number gets the same digits
+    with and without it, however they are grouped."""
+    code = F.regexp_extract(value, COUNTRY, 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, refilled(rest, permuted(digits_of(rest), "phone", key), "0-9"))
 
@@ -113,11 +117,12 @@ def address(value: Column, key: str) -> Column:
 
 
 def email(value: Column, key: str) -> Column:
-    """The same domain with another name before it; letters beyond a to z stay in place."""
+    """The same domain with another name before it; characters other than a to z and digits stay in place."""
     name = F.substring_index(value, "@", 1)
-    symbols = F.regexp_replace(F.lower(name), F.lit("[^a-z0-9]"), F.lit(""))
-    return F.concat(refilled(name, permuted(symbols, "email", key), "A-Za-z0-9"),
-                    F.substring(value, F.length(name) + 1, F.length(value)))
+    new = permuted(F.translate(name, LETTERS.upper(), LETTERS), "email", key)
+    cased = F.zip_with(F.split(name, ""), F.split(new, ""),
+                       lambda old, new: F.when(old.between("A", "Z"), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(cased, ""), F.substring(value, F.length(name) + 1, F.length(value)))
 
 
 def other_day(day: Column, key: str) -> Column:

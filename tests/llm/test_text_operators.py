@@ -202,6 +202,20 @@ def test_pseudonyms_of_different_values_differ(spark):
     assert new.v.nunique() == new.d.nunique() == 1000
 
 
+def test_names_and_numbers_keep_their_links(spark):
+    """Invented addresses and numbers."""
+    names = [f"{chr(97 + k)}@mail.example" for k in range(26)]
+    phones = ["+1 826 555 4081", "+18265554081", "+1 (826) 555-4081", "(826) 555-4081", "826-555-4081"]
+    texts = names + phones + ["a@b" + ".c" * 100_000, "N.o-" * 50_000 + "x@mail.example", "@" * 100_000, None, ""]
+    found = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "k").orderBy("doc.doc_id").collect()]
+    assert len(set(found[:26])) == 26 and all(re.fullmatch("[a-z]@mail.example", x) for x in found[:26])
+    digits = {re.sub(r"\D", "", x)[-10:] for x in found[26:31]}
+    assert len(digits) == 1 and digits != {"8265554081"}
+    assert found[31][1:] == texts[31][1:] and found[32] != texts[32] and found[33:] == texts[33:]
+    assert re.sub("[a-z]", "a", re.sub("[A-Z]", "A", found[32])) == re.sub(
+        "[a-z]", "a", re.sub("[A-Z]", "A", texts[32]))
+
+
 def test_dates_of_both_notations_keep_apart(spark):
     days = [datetime.date(2000, 1, 1) + datetime.timedelta(k) for k in range(366)]
     values = sorted({day.strftime(form) for day in days for form in ("%m/%d/%Y", "%d/%m/%Y")})
@@ -285,6 +299,28 @@ def test_names_of_layouts_and_topics_leave_the_article(html):
     assert pages.main_text(html) == "Text here"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><div class='share-price'>4.20</div><p class='notice-period'>A month</p></article>", "4.20\n\nA month"),
+    ("<article><section id='related-work'><h2 id='search'>Search</h2>Trees</section></article>", "Search\n\nTrees"),
+    ("<article><p title='the hidden truth' data-id=ad>Text<div class='share-buttons'>Like</div></article>", "Text"),
+    ("<article><p><span class=ad>Buy</span>Text <i class=ad>now</i>here</article>", "Text here"),
+    ("<article><a title=John's>Text</a> here<p>it's fine</article>", "Text here\n\nit's fine"),
+    ("<article><p class=\"a\"\">First</article>", "First"), ("a<!-->b<!--x-->c</3>d <5 & 6> 7", "abcd <5 & 6> 7")])
+def test_odd_markup_and_names_keep_the_text(html, text):
+    assert pages.main_text(html) == text
+
+
+def test_deep_unclosed_and_endless_elements(spark):
+    n = 50_000
+    inner = {"nested": "<div>" * n + "x" + "</div>" * n, "unclosed": "<font>" * n + "x", "items": "<font><li></li>" * n + "x",
+             "set aside": "<div class='ad'>" * n + "</div>" * n + "<p>x", "labels": "".join(
+                 f"<b class='c{k}'></b>" for k in range(n)) + "x"}
+    rows = [(f"http://a.example/{k}", f"<article><p>First<p>{html}<p>Last</article>") for k, html in inner.items()]
+    rows.append(("http://a.example/tags", "<article><p>First<p>x<p>Last</p>" + "<a " * 350_000))
+    found = pages.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.text for r in found] == ["First\n\nx\n\nLast"] * len(rows)
+
+
 def test_tree_matching_counts_nodes_in_order():
     def tree(label, *children):
         return [label, 1, {}, list(children)]
