@@ -3,7 +3,7 @@
 Token counts are summed per (source, language, topic) cell. Iterative
 proportional fitting scales the cells until the sums over each margin meet its
 target; the share of a cell's tokens that remains is the probability with which
-its documents are drawn.
+its documents are drawn. Every value of a margin has a target of its own.
 """
 
 from __future__ import annotations
@@ -16,69 +16,129 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.llm.common import bounded_sample, corpus
+from airpulse.llm.common import corpus, stored
 from airpulse.llm.terms import words
 
 MARGINS = ("source", "lang", "topic")
-#: A margin names the values that hold at least this share of all tokens and pools the
-#: others, so there are at most 200 x 100 named cells per topic, however large the corpus.
-LEAST_SHARE = {"source": 0.005, "lang": 0.01, "topic": 0.0}
-POOLED = "(other)"
-N_TOPICS, N_BUCKETS, TOPIC_SAMPLE = 8, 2048, 2000
+N_TOPICS, N_BUCKETS, TOPIC_ROUNDS = 8, 2048, 8
+#: Documents among which the first topic centres are chosen.
+N_SEEDS = 64
+#: A hashed word and its damped count.
+TERM = np.dtype([("bucket", "<u2"), ("weight", "<f4")])
 
 
-def word_vector(text: str | None, weights: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of words, and their hashed counts damped, weighted and scaled to length one."""
+def packed_terms(text: str | None) -> tuple[int, bytes]:
+    """The number of words of a text, and its hashed words with the square roots of their counts."""
     found = words(text)
     counts = Counter(found)
     buckets = np.fromiter((crc32(word) % N_BUCKETS for word in counts), np.int64, len(counts))
-    damped = np.sqrt(np.fromiter(counts.values(), np.float64, len(counts)))
-    vector = np.bincount(buckets, damped, N_BUCKETS) * weights
-    return len(found), vector / max(np.sqrt(vector @ vector), 1e-12)
-
-
-def learn_topics(docs: DataFrame, n_topics: int = N_TOPICS, sample: int = TOPIC_SAMPLE, seed: int = 3
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Word weights and topic centres, by spherical k-means on about ``sample`` whole documents."""
-    @F.pandas_udf("array<float>")
-    def vectors(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_vector(text, np.ones(N_BUCKETS))[1].astype(np.float32) for text in texts])
-
-    chosen = bounded_sample(docs.select("doc_id", "text", F.lit(1).alias("all")), "all", "doc_id", sample)
-    rows = chosen.select("doc_id", vectors("text").alias("v")).toPandas().sort_values("doc_id")
-    if not len(rows):
-        return np.ones(N_BUCKETS), np.zeros((1, N_BUCKETS))
-    points = np.vstack(rows.v.to_numpy()).astype(np.float64)
-    rarity = np.log((1 + len(points)) / (1 + (points > 0).sum(axis=0)))
-    points = points * rarity
-    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-    rng = np.random.default_rng(seed)
-    centres = points[rng.choice(len(points), min(n_topics, len(points)), replace=False)]
-    for _ in range(25):
-        nearest = (points @ centres.T).argmax(axis=1)
-        for k in range(len(centres)):
-            if (nearest == k).any():
-                total = points[nearest == k].sum(axis=0)
-                centres[k] = total / max(np.linalg.norm(total), 1e-12)
+    damped = np.bincount(buckets, np.sqrt(np.fromiter(counts.values(), np.float64, len(counts))), N_BUCKETS)
+    terms = np.empty(np.count_nonzero(damped), TERM)
+    terms["bucket"] = np.flatnonzero(damped)
+    terms["weight"] = damped[terms["bucket"]]
+    return len(found), terms.tobytes()
+
+
+def unit_terms(packed: pd.Series, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, bucket and weight of all terms; the weights of a row form a vector of length one."""
+    rows = np.repeat(np.arange(len(packed)), [len(x) // TERM.itemsize for x in packed])
+    terms = np.frombuffer(b"".join(packed), TERM)
+    weights = terms["weight"] * rarity[terms["bucket"]]
+    lengths = np.sqrt(np.bincount(rows, weights ** 2, len(packed)))
+    return rows, terms["bucket"].astype(np.int64), weights / np.maximum(lengths, 1e-12)[rows]
+
+
+def nearest_topics(packed: pd.Series, rarity: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    rows, buckets, weights = unit_terms(packed, rarity)
+    return np.array([np.bincount(rows, weights * centre[buckets], len(packed)) for centre in centres]).argmax(axis=0)
+
+
+def word_rarity(terms: DataFrame) -> np.ndarray:
+    """The logarithm of how few documents hold each hashed word, over all documents."""
+    def count(batches):
+        found = np.zeros(N_BUCKETS, np.int64)
+        for batch in batches:
+            found += np.bincount(np.frombuffer(b"".join(batch.terms), TERM)["bucket"], minlength=N_BUCKETS)
+        yield pd.DataFrame({"bucket": np.arange(N_BUCKETS), "n": found})
+
+    held = terms.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect()
+    numbers = np.zeros(N_BUCKETS)
+    for bucket, n in held:
+        numbers[bucket] = n
+    return np.log((1 + terms.count()) / (1 + numbers))
+
+
+def learn_topics(terms: DataFrame, n_topics: int = N_TOPICS) -> tuple[np.ndarray, np.ndarray]:
+    """Word weights and topic centres, by spherical k-means over all documents (column terms).
+
+    The first centres are documents far apart from each other."""
+    rarity = word_rarity(terms)
+    key = F.xxhash64("terms")
+    filled = terms.where(F.length("terms") > 0)
+    first = [r[0] for r in filled.groupBy(F.pmod(key, F.lit(N_SEEDS))).agg(F.min(key)).select("min(xxhash64(terms))")
+             .collect()]
+    seeds = pd.Series(sorted(bytes(r.terms) for r in filled.where(key.isin(first)).distinct().collect()), dtype="object")
+    if not len(seeds):
+        return rarity, np.zeros((1, N_BUCKETS))
+    rows, buckets, weights = unit_terms(seeds, rarity)
+    points = np.bincount(rows * N_BUCKETS + buckets, weights, len(seeds) * N_BUCKETS).reshape(-1, N_BUCKETS)
+    chosen = [0]
+    while len(chosen) < min(n_topics, len(points)):
+        chosen.append(int((points @ points[chosen].T).max(axis=1).argmin()))
+    centres = points[chosen]
+
+    def sums(batches):
+        total = np.zeros(centres.size)
+        for batch in batches:
+            topics = nearest_topics(batch.terms, rarity, centres)
+            rows, buckets, weights = unit_terms(batch.terms, rarity)
+            total += np.bincount(topics[rows] * N_BUCKETS + buckets, weights, centres.size)
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"at": at, "weight": total[at]})
+
+    for _ in range(TOPIC_ROUNDS):
+        total = np.zeros(centres.size)
+        for at, weight in filled.mapInPandas(sums, "at long, weight double").groupBy("at").agg(F.sum("weight")).collect():
+            total[at] = weight
+        total = total.reshape(centres.shape)
+        lengths = np.linalg.norm(total, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, total / np.maximum(lengths, 1e-12), centres)
     return rarity, centres
 
 
-def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], budget: float,
-         sweeps: int = 500, tolerance: float = 1e-6) -> np.ndarray:
-    """Scale cell token counts to a total of ``budget`` with the target shares on each margin.
-
-    ``margins[m]`` has each cell's category on margin m, ``targets[m]`` the share of
-    each category. A cell never gets more tokens than it has; where targets ask for
-    more, the other cells of the category make up for it as far as they can."""
-    fitted = tokens * min(1.0, budget / max(tokens.sum(), 1e-12))
+def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, sweeps: int = 50,
+         tolerance: float = 1e-3) -> DataFrame:
+    """Scale the ``tokens`` of cells to a total of ``budget`` with the target shares on each margin.
+
+    ``targets`` has for each margin, a column of ``cells``, the ``share`` of each of its
+    values; values without one get nothing. Adds ``fitted``. A cell never gets more tokens
+    than it has; where targets ask for more, the other cells of the value make up for it as
+    far as they can. Sweeps end when less than ``tolerance`` of the budget moves."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    fitted = cells.withColumn("fitted", F.col("tokens") * min(1.0, budget / max(total, 1)))
+    for margin, shares in targets.items():
+        fitted = fitted.join(shares.select(margin, F.col("share").alias(f"{margin}_share")), margin, "left") \
+            .fillna(0.0, [f"{margin}_share"])
+    fitted = stored(fitted, "cells")
     for _ in range(sweeps):
-        before = fitted
-        for category, share in zip(margins, targets):
-            now = np.bincount(category, fitted, len(share))
-            fitted = np.minimum(fitted * (share * budget / np.maximum(now, 1e-12))[category], tokens)
-        if np.abs(fitted - before).max(initial=0) <= tolerance * max(budget, 1):
+        swept = fitted.withColumn("before", F.col("fitted"))
+        for margin in targets:
+            now = swept.groupBy(margin).agg(F.sum("fitted").alias("now"))
+            scale = F.col(f"{margin}_share") * budget / F.greatest("now", F.lit(1e-12))
+            swept = swept.join(now, margin).withColumn("fitted", F.least(F.col("fitted") * scale, "tokens")).drop("now")
+        swept = stored(swept, "cells")
+        moved = swept.agg(F.sum(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0
+        fitted = swept.drop("before")
+        if moved <= tolerance * budget:
             break
-    return fitted
+    return fitted.select(*cells.columns, "fitted")
+
+
+def tempered_shares(cells: DataFrame, margin: str, tempering: float) -> DataFrame:
+    """The share of each value of a margin in all tokens, to the power ``tempering`` and scaled to a sum of one."""
+    powers = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(tempering)).alias("power"))
+    total = powers.agg(F.sum("power")).first()[0] or 1.0
+    return powers.select(margin, (F.col("power") / total).alias("share"))
 
 
 def mix(docs: DataFrame, fraction: float = 0.5, tempering: float = 0.5,
@@ -87,54 +147,38 @@ def mix(docs: DataFrame, fraction: float = 0.5, tempering: float = 0.5,
 
     ``targets`` maps source, lang or topic to the wanted share of each value; other
     margins are then left free. Without targets, each margin aims at its present
-    shares to the power ``tempering``, which lifts small values. Null values form a category of their own. Returns
-    (doc, topic, n_tokens, probability, chosen): the whole row and its draw, which
-    depends on doc_id alone. Texts without words have no tokens to balance and are
-    drawn with probability ``fraction``."""
-    weights, centres = learn_topics(docs)
-
-    @F.pandas_udf("topic string, n_tokens long")
+    shares to the power ``tempering``, which lifts small values. Null values form a
+    category of their own. Returns (doc, topic, n_tokens, probability, chosen): the whole
+    row and its draw, which depends on doc_id and text, so only rows equal in both go or
+    stay together. Texts without words have no tokens to balance and are drawn with
+    probability ``fraction``."""
+    @F.pandas_udf("n_tokens long, terms binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        found = [word_vector(text, weights) for text in texts]
-        return pd.DataFrame({"topic": [str((centres @ v).argmax()) for _, v in found],
-                             "n_tokens": [n for n, _ in found]})
+        return pd.DataFrame([packed_terms(text) for text in texts], columns=["n_tokens", "terms"])
+
+    described = stored(docs.select(F.struct("*").alias("doc"), describe("text").alias("about"))
+                       .select("doc", "about.*"), "described")
+    rarity, centres = learn_topics(described.select("terms"))
+
+    @F.pandas_udf("string")
+    def topic(terms: pd.Series) -> pd.Series:
+        return pd.Series(nearest_topics(terms, rarity, centres)).astype(str)
 
-    rows = docs.select(F.struct("*").alias("doc"), describe("text").alias("about")).select(
+    rows = described.select(
         "doc", F.coalesce("doc.source", F.lit("")).alias("source"), F.coalesce("doc.lang", F.lit("")).alias("lang"),
-        "about.topic", "about.n_tokens")
-    sums = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0").checkpoint()
-    total = sums.agg(F.sum("tokens")).first()[0] or 0
-    named, shares = {}, {}
-    for margin in MARGINS:
-        held = sums.groupBy(margin).agg((F.sum("tokens") / F.lit(max(total, 1))).alias("share")) \
-            .where(F.col("share") >= LEAST_SHARE[margin])
-        now = {row[0]: row[1] for row in held.collect()}
-        named[margin] = [*now, *set((targets or {}).get(margin, {})) - set(now)]
-        now[POOLED] = max(0.0, 1 - sum(now.values()))
-        wanted = (targets or {}).get(margin) or {value: share ** tempering for value, share in now.items() if share}
-        shares[margin] = {value: share / sum(wanted.values()) for value, share in wanted.items()}
-
-    def pooled(df: DataFrame) -> DataFrame:
-        return df.withColumns({f"{m}_cell": F.when(F.col(m).isin(named[m]), F.col(m)).otherwise(POOLED)
-                               for m in MARGINS})
-
-    keys = [f"{m}_cell" for m in MARGINS]
-    cells = pooled(sums).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(keys)
-    margins, wanted = [], []
-    for margin, key in zip(MARGINS, keys):
-        if targets and margin not in targets:
-            continue
-        values, category = np.unique(cells[key].to_numpy(str), return_inverse=True)
-        margins.append(category)
-        wanted.append(np.array([shares[margin].get(value, 0.0) for value in values]))
-    tokens = cells.tokens.to_numpy(np.float64)
-    cells["cell_share"] = rake(tokens, margins, wanted, fraction * total) / np.maximum(tokens, 1)
-    shares_df = docs.sparkSession.createDataFrame(
-        [tuple(x) for x in cells[[*keys, "cell_share"]].itertuples(index=False)],
-        "source_cell string, lang_cell string, topic_cell string, cell_share double")
-    drawn = F.pmod(F.xxhash64("doc.doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    return (pooled(rows).join(F.broadcast(shares_df), keys, "left")
-            .withColumn("probability", F.when(F.col("n_tokens") > 0, F.col("cell_share")).otherwise(fraction))
+        topic("terms").alias("topic"), "n_tokens")
+    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
+    if targets:
+        wanted = {margin: docs.sparkSession.createDataFrame(
+            [(value, share / sum(shares.values())) for value, share in shares.items()], f"{margin} string, share double")
+            for margin, shares in targets.items()}
+    else:
+        wanted = {margin: tempered_shares(cells, margin, tempering) for margin in MARGINS}
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    drawable = rake(cells, wanted, fraction * total).select(*MARGINS, (F.col("fitted") / F.col("tokens")).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
+    return (rows.join(drawable, list(MARGINS), "left")
+            .withColumn("probability", F.when(F.col("n_tokens") > 0, F.col("share")).otherwise(fraction))
             .select("doc", "topic", "n_tokens", "probability", (drawn < F.col("probability")).alias("chosen")))
 
 

@@ -102,14 +102,37 @@ def test_benchmark_passages_match_brute_force(spark, monkeypatch, block_bytes):
             assert inside == decontaminate.normal_words(row.doc.text)[s.first:s.last + 1]
 
 
-def test_raking_meets_margins_and_availability():
-    tokens = np.array([100.0, 300, 50, 550])
-    margins = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    fitted = mixing.rake(tokens, margins, [np.array([0.5, 0.5]), np.array([0.3, 0.7])], 300)
-    assert np.allclose(np.bincount(margins[0], fitted), [150, 150], atol=0.1)
-    assert np.allclose(np.bincount(margins[1], fitted), [90, 210], atol=0.1)
-    short = mixing.rake(tokens, margins, [np.array([0.5, 0.5]), np.array([0.9, 0.1])], 800)
-    assert (short <= tokens + 1e-9).all()
+def test_raking_meets_margins_and_availability(spark):
+    cells = spark.createDataFrame([("a", "x", 100), ("a", "y", 300), ("b", "x", 50), ("b", "y", 550)],
+                                  "source string, lang string, tokens long")
+
+    def shares(margin, **wanted):
+        return spark.createDataFrame(list(wanted.items()), f"{margin} string, share double")
+
+    def sums(fitted, margin):
+        return [r[1] for r in fitted.groupBy(margin).agg(F.sum("fitted")).orderBy(margin).collect()]
+
+    fitted = mixing.rake(cells, {"source": shares("source", a=0.5, b=0.5), "lang": shares("lang", x=0.3, y=0.7)}, 300,
+                         tolerance=1e-5)
+    assert np.allclose(sums(fitted, "source"), [150, 150], atol=0.1)
+    assert np.allclose(sums(fitted, "lang"), [90, 210], atol=0.1)
+    short = mixing.rake(cells, {"source": shares("source", a=0.5, b=0.5), "lang": shares("lang", x=0.9, y=0.1)}, 800)
+    assert short.where("fitted > tokens + 1e-9").count() == 0
+
+
+def test_many_small_sources_are_lifted_beside_a_large_one(spark):
+    """One source holds 60 % of the tokens, 500 others 0.08 % each."""
+    cells = spark.createDataFrame([("big", 600_000)] + [(f"s{k}", 800) for k in range(500)], "source string, tokens long")
+    wanted = mixing.tempered_shares(cells, "source", 0.5)
+    found = mixing.rake(cells, {"source": wanted}, 300_000).join(wanted, "source").collect()
+    total = sum(r.fitted for r in found)
+    assert all(abs(r.fitted / total / r.share - 1) < 0.01 for r in found)
+    assert 0.05 < max(r.share for r in found) < 0.06
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = table(spark, [f"word{k} again" for k in range(400)]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert 100 < mixing.mix(docs).where("chosen").count() < 300
 
 
 def test_mixture_targets_are_met_in_the_sample(spark, data_root):
