@@ -24,6 +24,14 @@ def test_one_document_of_each_group_stays(spark, small_dir):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, nameless), (3, same), (7, other), (8, None)]
 
 
+def test_rows_without_or_with_shared_ids_are_judged_by_their_texts(spark, small_dir):
+    one, two, three, four = map(made_up_text, range(10, 14))
+    rows = [(None, one), (None, one), (None, one + " "), (4, two), (4, three), (None, three), (None, four), (6, four)]
+    docs = spark.createDataFrame([(*row, "en", None, 1, "x") for row in rows], SCHEMA)
+    kept = corpus_pipeline.keep_distinct(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in kept) == sorted([(0, one), (4, two), (4, three), (6, four)])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(spark, small_dir, name, stage):
     rows = [(1, None, None, None, None, None), (2, "", "en", "a", 0, "x"), (2, "", "en", "a", 0, "x"),
