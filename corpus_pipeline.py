@@ -20,14 +20,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-
-    Rows that share a doc_id are copies of one document, and one of them stays.
-    Rows without doc_id belong to no group and stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    A document is known by its doc_id and text together: of rows equal in both one stays,
+    different texts under one doc_id are different documents, and documents without a doc_id
+    are compared like the others and stay only where no other of their group has one."""
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=3, distance=3)
+    ids = rows.groupBy("row").agg(F.min("doc.doc_id").alias("doc_id"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
