@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airpulse.functions.flights import completed_flights
@@ -42,3 +42,37 @@ def fewest_legs(routes: DataFrame, path: str) -> DataFrame:
         farther = (last.join(onward, F.col("dest") == F.col("via")).filter("origin <> next")
                        .select("origin", F.col("next").alias("dest")).distinct())
         farther.join(reached(), ["origin", "dest"], "left_anti").write.parquet(f"{path}/n_legs={n_legs + 1}")
+
+
+#: Minutes from a landing within which the next flight of a connection is due to leave.
+LEAST_CHANGE, MOST_CHANGE = 30, 180
+
+
+def minute_of(date: str, clock: str) -> Column:
+    """Minutes from 1970 to a day's HHMM time, up to 2400; null for other text."""
+    valid = F.col(clock).rlike(r"^(([01]\d|2[0-3])[0-5]\d|2400)$")
+    day = F.datediff(F.col(date), F.lit("1970-01-01").cast("date")).cast("long")
+    return F.when(valid, day * 1440 + F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 3, 2).cast("int"))
+
+
+def missed_connections(flights: DataFrame) -> DataFrame:
+    """Connections at each airport, and how many of them delays would have broken.
+
+    ``flights`` are completed. Flights of an airport that are due in the same minute and equally
+    late are counted together before landings meet departures, and these meet only within
+    blocks of time, so a hub's work in a block depends on its minutes and delays, not on its flights."""
+    lands = minute_of("flight_date", "crs_arr_time") + F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
+    timed = flights.select("origin", "dest", "dep_delay", "arr_delay", lands.alias("lands"),
+                           minute_of("flight_date", "crs_dep_time").alias("leaves")).dropna(
+                               subset=["dep_delay", "arr_delay", "lands", "leaves"])
+    landed = timed.groupBy(F.col("dest").alias("airport"), "lands", "arr_delay").agg(F.count("*").alias("n_landed"))
+    left = timed.groupBy(F.col("origin").alias("airport"), "leaves", "dep_delay").agg(F.count("*").alias("n_left"))
+    first, last = (F.floor((F.col("lands") + change) / MOST_CHANGE) for change in (LEAST_CHANGE, MOST_CHANGE))
+    landed = landed.withColumn("block", F.explode(F.sequence(first, last)))
+    pairs = landed.join(left.withColumn("block", F.floor(F.col("leaves") / MOST_CHANGE)), ["airport", "block"]).where(
+        (F.col("leaves") - F.col("lands")).between(LEAST_CHANGE, MOST_CHANGE))
+    n = F.col("n_landed") * F.col("n_left")
+    missed = F.col("leaves") + F.col("dep_delay") < F.col("lands") + F.col("arr_delay") + LEAST_CHANGE
+    counts = pairs.groupBy("airport").agg(F.sum(n).alias("n_connections"),
+                                          F.sum(F.when(missed, n).otherwise(0)).alias("n_missed"))
+    return counts.withColumn("missed_share", F.col("n_missed") / F.col("n_connections"))

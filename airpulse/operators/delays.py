@@ -98,3 +98,18 @@ def delay_by_policy(flights: DataFrame, keys: Sequence[str],
             counted = F.count(F.lit(1))
         aggs += [F.avg(value).alias(f"avg_{policy}"), counted.alias(f"n_{policy}")]
     return flights.groupBy(*keys).agg(*aggs)
+
+
+def passenger_delay(market: DataFrame, completed: DataFrame) -> DataFrame:
+    """Minutes that late flights cost the passengers of each route.
+
+    A month's passengers are taken to be as late as that month's completed flights on their route.
+    ``covered_passengers`` are those of months with such a flight. Both tables are summed by month
+    and route before they meet."""
+    months = ["year", "month", "origin", "dest"]
+    carried = market.filter(F.col("passengers").isNotNull()).groupBy(*months).agg(F.sum("passengers").alias("passengers"))
+    late = completed.groupBy(*months).agg(F.avg("arr_delay_minutes").alias("minutes"))
+    covered = F.when(F.col("minutes").isNotNull(), F.col("passengers")).otherwise(0)
+    return carried.join(late, months, "left").groupBy("origin", "dest").agg(
+        F.sum("passengers").alias("passengers"), F.sum(covered).alias("covered_passengers"),
+        F.coalesce(F.sum(F.col("passengers") * F.col("minutes")), F.lit(0.0)).alias("passenger_minutes"))

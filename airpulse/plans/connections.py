@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airpulse import tables
-from airpulse.operators.connections import fewest_legs, flown_routes
+from airpulse.functions.flights import completed_flights
+from airpulse.operators import connections as network
 from airpulse.session import work_dir
 
 
 def airport_connections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The fewest flights from every airport to every other that can be reached at all."""
     path = f"{out or work_dir(spark, 'airport_connections')}/legs"
-    return fewest_legs(flown_routes(tables.flights(spark, data_dir)), path)
+    return network.fewest_legs(network.flown_routes(tables.flights(spark, data_dir)), path)
 
 
 AIRPORT_CONNECTIONS_SQL = """
@@ -30,3 +31,28 @@ WITH RECURSIVE links AS (
 )
 SELECT origin, dest, n_legs FROM reached
 """
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every airport, the connections between two completed flights and those missed because of delays."""
+    return network.missed_connections(completed_flights(tables.flights(spark, data_dir)))
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH timed AS (
+  SELECT origin, dest, dep_delay, arr_delay,
+         date_diff('day', DATE '1970-01-01', flight_date) * 1440 + CAST(crs_dep_time[1:2] AS INT) * 60
+           + CAST(crs_dep_time[3:4] AS INT) AS leaves,
+         date_diff('day', DATE '1970-01-01', flight_date) * 1440 + CAST(crs_arr_time[1:2] AS INT) * 60
+           + CAST(crs_arr_time[3:4] AS INT) + CASE WHEN crs_arr_time < crs_dep_time THEN 1440 ELSE 0 END AS lands
+  FROM (SELECT * FROM ontime
+        WHERE regexp_full_match(crs_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]|2400')
+          AND regexp_full_match(crs_arr_time, '([01][0-9]|2[0-3])[0-5][0-9]|2400')) valid
+  WHERE cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL AND arr_delay_minutes IS NOT NULL
+    AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL)
+SELECT a.dest AS airport, COUNT(*) AS n_connections,
+       COUNT(*) FILTER (WHERE b.leaves + b.dep_delay < a.lands + a.arr_delay + 30) AS n_missed,
+       n_missed / n_connections AS missed_share
+FROM timed a JOIN timed b ON a.dest = b.origin AND b.leaves BETWEEN a.lands + 30 AND a.lands + 180
+GROUP BY a.dest
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse import tables
+from airpulse.functions.flights import completed_flights
+from airpulse.operators import delays
 from airpulse.operators import popularity as pop
 from airpulse.session import work_dir
 from airpulse.sinks.text import delimited_sink
@@ -50,6 +52,23 @@ def flight_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop.popularity_fit(traffic, "n_flights")
 
 
+def passenger_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers of every route and the minutes that late flights cost them."""
+    market = tables.read_table(spark, data_dir, "market").select("year", "month", "origin", "dest", "passengers")
+    return delays.passenger_delay(market, completed_flights(tables.flights(spark, data_dir)))
+
+
+PASSENGER_DELAY_SQL = """
+SELECT m.origin, m.dest, CAST(SUM(m.passengers) AS BIGINT) AS passengers,
+       CAST(SUM(CASE WHEN f.minutes IS NULL THEN 0 ELSE m.passengers END) AS BIGINT) AS covered_passengers,
+       COALESCE(SUM(m.passengers * f.minutes), 0.0) AS passenger_minutes
+FROM market m LEFT JOIN (
+  SELECT year, month, origin, dest, AVG(arr_delay_minutes) AS minutes FROM ontime
+  WHERE cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL AND arr_delay_minutes IS NOT NULL
+  GROUP BY ALL) f USING (year, month, origin, dest)
+WHERE m.passengers IS NOT NULL GROUP BY m.origin, m.dest
+"""
+
 _TOTALS = """
 SELECT airport, SUM(passengers) AS passengers FROM (
   SELECT origin AS airport, passengers FROM market WHERE passengers IS NOT NULL

@@ -21,6 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISH_ID = "publish_id"
+#: Streams store a base of their result table after this many publishes, so readers open at most as many.
+BASE_EVERY = 100
+
+
+def declare_columns(spark: SparkSession, path: str, id_column: str, schema) -> None:
+    """Store the columns of a table of numbered parts as an empty part, if the table doesn't exist yet.
+
+    Readers then get an empty table where a stream has delivered nothing."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{id_column}=-1")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -117,6 +126,12 @@ class KeyedResultTable:
         last = self.last_publish_id()
         KeyedResultTable(self.spark, f"{self.path}-base", self.keys).publish(self.read(), last)
 
+    def publish_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch of a stream, and a new base from time to time."""
+        self.publish(rows, batch_id)
+        if (batch_id + 1) % BASE_EVERY == 0 and self.publish_ids():
+            self.write_base()
+
     def compact(self, new_path: str) -> KeyedResultTable:
         """Write the latest view once to ``new_path`` and return a table over it."""
         compacted = KeyedResultTable(self.spark, new_path, self.keys)

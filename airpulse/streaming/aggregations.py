@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airpulse.functions.flights import endpoints
 from airpulse.operators.delays import MONTHLY_AIRLINE_KEYS, mean_delay, monthly_airline_delay
-from airpulse.sinks.result_table import KeyedResultTable, SnapshotTable
+from airpulse.sinks.result_table import PUBLISH_ID, SNAPSHOT_ID, KeyedResultTable, SnapshotTable, declare_columns
 from airpulse.sources.wire import decode_messages
 from airpulse.streaming import runner
 
@@ -98,11 +98,9 @@ def publish_running(spark: SparkSession, messages: DataFrame, name: str, result_
     changed to the keyed table at ``result_path``."""
     keys, _, _ = RUNNING[name]
     table = KeyedResultTable(spark, result_path, keys)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.publish(batch, batch_id)
-
-    return runner.start(running_aggregate(messages, name), on_batch, checkpoint, "update",
+    running = running_aggregate(messages, name)
+    declare_columns(spark, result_path, PUBLISH_ID, running.schema)
+    return runner.start(running, table.publish_batch, checkpoint, "update",
                         trigger, state_partitions=state_partitions)
 
 
@@ -127,6 +125,8 @@ def publish_leaderboard(spark: SparkSession, messages: DataFrame, result_path: s
                         ) -> StreamingQuery:
     """Replace the published leaderboard after each micro-batch."""
     table = SnapshotTable(spark, result_path)
+    no_rows = spark.createDataFrame([], leaderboard(messages, k).schema)
+    declare_columns(spark, result_path, SNAPSHOT_ID, with_rank(no_rows).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.publish(with_rank(batch), batch_id)

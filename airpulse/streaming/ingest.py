@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airpulse.schemas import DECODED_WIRE_COLUMNS
-from airpulse.sinks.result_table import read_batches, write_batch
+from airpulse.sinks.result_table import BATCH_ID, declare_columns, read_batches, write_batch
 from airpulse.sources.wire import classify_messages
 from airpulse.streaming import runner
 
@@ -24,15 +24,20 @@ def publish_ingest(spark: SparkSession, messages: DataFrame, flights_path: str,
     """Append decoded messages to ``flights_path`` and rejects to ``quarantine_path``."""
     classified = classify_messages(messages)
 
+    def flights(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("reject_reason").isNull()).select(*[n for n, _ in DECODED_WIRE_COLUMNS])
+
+    def rejects(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("reject_reason").isNotNull()).select("msg_id", "line", "reject_reason")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Two writes over the micro-batch's own input; decoding is a cheap
         # projection, so it is repeated rather than cached.
-        good = batch.filter(F.col("reject_reason").isNull()) \
-                    .select(*[n for n, _ in DECODED_WIRE_COLUMNS])
-        bad = batch.filter(F.col("reject_reason").isNotNull()) \
-                   .select("msg_id", "line", "reject_reason")
-        write_batch(good, flights_path, batch_id)
-        write_batch(bad, quarantine_path, batch_id)
+        write_batch(flights(batch), flights_path, batch_id)
+        write_batch(rejects(batch), quarantine_path, batch_id)
+
+    declare_columns(spark, flights_path, BATCH_ID, flights(classified).schema)
+    declare_columns(spark, quarantine_path, BATCH_ID, rejects(classified).schema)
 
     return runner.start(classified, on_batch, checkpoint, "append", trigger,
                         state_partitions=state_partitions)

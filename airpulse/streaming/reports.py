@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airpulse.sinks.result_table import KeyedResultTable
+from airpulse.sinks.result_table import PUBLISH_ID, KeyedResultTable, declare_columns
 from airpulse.sources.wire import classify_messages, decode_with_lines
 from airpulse.streaming import runner
 
@@ -31,8 +31,10 @@ def publish_reports(spark: SparkSession, messages: DataFrame, result_path: str,
     """Publish each new report, typed, and each new count of deliveries to a table keyed by line."""
     table = KeyedResultTable(spark, result_path, ["line"])
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.publish(classify_messages(batch).select("line", *REPORT_FIELDS, "n_deliveries"), batch_id)
+    def typed(delivered: DataFrame) -> DataFrame:
+        return classify_messages(delivered).select("line", *REPORT_FIELDS, "n_deliveries")
 
-    return runner.start(delivered_reports(messages), on_batch, checkpoint, "update", trigger,
+    delivered = delivered_reports(messages)
+    declare_columns(spark, result_path, PUBLISH_ID, typed(delivered).schema)
+    return runner.start(delivered, lambda batch, batch_id: table.publish_batch(typed(batch), batch_id), checkpoint, "update", trigger,
                         state_partitions=state_partitions)

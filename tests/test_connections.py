@@ -1,11 +1,12 @@
 """Fewest flights between airports on small made-up networks and on the data."""
 
+import datetime
 import os
 from collections import defaultdict, deque
 
 import pytest
 
-from airpulse.operators.connections import fewest_legs
+from airpulse.operators.connections import fewest_legs, missed_connections
 from airpulse.plans import connections
 from tests.oracle import assert_matches_sql
 
@@ -46,3 +47,21 @@ def test_fewest_legs(spark, scratch, name):
 def test_matches_sql(spark, data_root, folder):
     data = f"{data_root}/{folder}"
     assert_matches_sql(connections.airport_connections(spark, data), data, connections.AIRPORT_CONNECTIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_missed_connections_match_sql(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    assert_matches_sql(connections.missed_connections(spark, data), data, connections.MISSED_CONNECTIONS_SQL)
+
+
+def test_connections_over_midnight_and_at_the_limits(spark):
+    """The landing at BBB is due at 23:50 and 40 minutes late; made up."""
+    day, following = datetime.date(2008, 1, 1), datetime.date(2008, 1, 2)
+    rows = [("AAA", "BBB", day, "2200", "2350", 0.0, 40.0)] + [
+        ("BBB", "AAA", *when, "0400", late, 0.0) for *when, late in (
+            (following, "0019", 0.0), (following, "0020", 39.0), (following, "0020", 40.0), (day, "2400", 60.0),
+            (following, "0250", 0.0), (following, "0251", 0.0), (following, "2x00", 0.0))]
+    flights = spark.createDataFrame(rows, "origin string, dest string, flight_date date, crs_dep_time string, "
+                                          "crs_arr_time string, dep_delay double, arr_delay double")
+    assert [tuple(r) for r in missed_connections(flights).collect()] == [("BBB", 3, 1, 1 / 3)]

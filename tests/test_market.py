@@ -1,5 +1,6 @@
 import pytest
 
+from airpulse.operators import delays
 from airpulse.operators import popularity as pop
 from airpulse.plans import market
 from tests.oracle import assert_matches_sql
@@ -9,6 +10,7 @@ CASES = [
     ("airport_popularity", market.airport_popularity, market.AIRPORT_POPULARITY_SQL),
     ("popularity_fit", market.popularity_fit, market.POPULARITY_FIT_SQL),
     ("flight_popularity_fit", market.flight_popularity_fit, market.FLIGHT_POPULARITY_FIT_SQL),
+    ("passenger_delay", market.passenger_delay, market.PASSENGER_DELAY_SQL),
 ]
 
 
@@ -52,3 +54,13 @@ def test_fit_recovers_an_exact_zipf_law(spark):
     row = pop.popularity_fit(totals).first()
     assert row.n == 199
     assert abs(row.zipf_slope + 1) < 0.01 and row.zipf_r2 > 0.999
+
+
+def test_passengers_are_as_late_as_their_month(spark):
+    carried = spark.createDataFrame([(2008, 1, "AAA", "BBB", 10), (2008, 1, "AAA", "BBB", 20), (2008, 2, "AAA", "BBB", 5),
+                                     (2008, 1, "BBB", "AAA", 0), (2008, 1, "CCC", "AAA", None)],
+                                    "year int, month int, origin string, dest string, passengers long")
+    flights = spark.createDataFrame([(2008, 1, "AAA", "BBB", 4.0), (2008, 1, "AAA", "BBB", 0.0)],
+                                    "year int, month int, origin string, dest string, arr_delay_minutes double")
+    found = {(r.origin, r.dest): tuple(r)[2:] for r in delays.passenger_delay(carried, flights).collect()}
+    assert found == {("AAA", "BBB"): (35, 30, 60.0), ("BBB", "AAA"): (0, 0, 0.0)}

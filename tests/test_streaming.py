@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airpulse.schemas import MESSAGE_SCHEMA
+from airpulse.sinks import result_table
 from airpulse.sinks.result_table import KeyedResultTable, SnapshotTable, read_batches
 from airpulse.sources.wire import decode_messages
 from airpulse.streaming import aggregations as agg
@@ -166,3 +167,33 @@ def test_stream_and_archives_side_by_side(spark):
     found = {tuple(r)[:4]: tuple(r)[4:] for r in compare_with_stream(archived, streamed).collect()}
     assert found == {(2008, 1, "1", "AA"): (2, 1, 1, 4.0, 5.0), (2008, 1, None, "AA"): (1, 4, -3, None, 3.0),
                      (2008, 1, "1", "aa"): (0, 2, -2, None, None), (2008, 2, "1", "AA"): (1, 0, 1, 6.0, None)}
+
+
+def test_a_stream_without_messages_gives_empty_tables(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+
+    def at(name):
+        return os.path.join(scratch, name)
+
+    stream = file_messages(spark, folder)
+    agg.publish_running(spark, stream, "airport_traffic", at("a"), at("a-ckpt")).awaitTermination()
+    agg.publish_leaderboard(spark, stream, at("b"), at("b-ckpt")).awaitTermination()
+    sit.publish_best_itineraries(spark, stream, at("c"), at("c-ckpt")).awaitTermination()
+    ingest.publish_ingest(spark, stream, at("d"), at("e"), at("d-ckpt")).awaitTermination()
+    traffic = KeyedResultTable(spark, at("a"), ["airport"]).read()
+    assert traffic.columns == ["airport", "n_flights"] and traffic.count() == 0
+    board = SnapshotTable(spark, at("b")).read()
+    assert board.columns[0] == "rank" and board.count() == 0
+    assert KeyedResultTable(spark, at("c/trips"), ["route"]).read().select(*sit.ITINERARY_COLUMNS).count() == 0
+    assert ingest.ingested(spark, at("d")).count() == 0
+
+
+def test_streams_shorten_their_result_tables(spark, landed, scratch, monkeypatch):
+    monkeypatch.setattr(result_table, "BASE_EVERY", 2)
+    out = os.path.join(scratch, "out")
+    agg.publish_running(spark, file_messages(spark, landed, max_files_per_trigger=1), "airport_traffic", out,
+                        os.path.join(scratch, "ckpt")).awaitTermination()
+    assert KeyedResultTable(spark, f"{out}-base", ["airport"]).publish_ids()
+    got = KeyedResultTable(spark, out, ["airport"]).read()
+    assert normalized(got.collect()) == normalized(batch_twin(spark, landed, "airport_traffic").collect())
