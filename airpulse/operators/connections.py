@@ -76,3 +76,57 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     counts = pairs.groupBy("airport").agg(F.sum(n).alias("n_connections"),
                                           F.sum(F.when(missed, n).otherwise(0)).alias("n_missed"))
     return counts.withColumn("missed_share", F.col("n_missed") / F.col("n_connections"))
+
+
+def day_timetables(flights: DataFrame) -> DataFrame:
+    """``(flight_date, origin, dest, departures)``: when the flights of a route and day leave and land, in
+    minutes from 1970. One entry is kept for each minute of departure, so a list has at most 1441."""
+    lands = minute_of("flight_date", "crs_arr_time") + F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
+    timed = flights.select("flight_date", "origin", "dest", minute_of("flight_date", "crs_dep_time").alias("leaves"),
+                           lands.alias("lands")).dropna().filter("origin <> dest")
+    first = timed.groupBy("flight_date", "origin", "dest", "leaves").agg(F.min("lands").alias("lands"))
+    return first.groupBy("flight_date", "origin", "dest").agg(F.collect_list(F.struct("leaves", "lands")).alias("departures"))
+
+
+def earliest_arrivals(flights: DataFrame, routes: DataFrame, path: str) -> DataFrame:
+    """The earliest landing at ``dest`` for each of ``routes`` (origin, dest) and each date, by any chain of that
+    date's flights with at least 30 minutes for every change, and the fewest flights that land then.
+
+    Each step adds one flight to the trips found last and keeps those that land earlier than any
+    trip with fewer flights. A later landing never makes a connection that an earlier one misses, so
+    one landing per airport is enough. Steps are stored under ``path``, which must not hold anything yet;
+    flights are scanned once. Returns (origin, dest, flight_date, arrival_minute, n_flights), the minute
+    counted from the start of the date. Routes without a dest, or back to their origin, have no rows."""
+    spark = flights.sparkSession
+    columns = "origin string, flight_date date, airport string, lands long"
+    asked = routes.select("origin", "dest").filter("origin <> dest").distinct()
+    day_timetables(flights).write.parquet(f"{path}/timetables")
+    timetables = spark.read.parquet(f"{path}/timetables")
+
+    def found(n_flights: int) -> DataFrame:
+        return spark.read.schema(columns).parquet(f"{path}/trips/n_flights={n_flights}")
+
+    def reached() -> DataFrame:
+        trips = spark.read.schema(f"{columns}, n_flights int").parquet(f"{path}/trips")
+        return trips.groupBy("origin", "flight_date", "airport").agg(F.min(F.struct("lands", "n_flights")).alias("best"))
+
+    timetables.join(asked.select("origin").distinct(), "origin").select(
+        "origin", "flight_date", F.col("dest").alias("airport"), F.array_min("departures.lands").alias("lands")
+    ).write.parquet(f"{path}/trips/n_flights=1")
+    onward = timetables.select("flight_date", F.col("origin").alias("airport"), F.col("dest").alias("next"), "departures")
+    for n_flights in count(1):
+        last = found(n_flights)
+        if last.isEmpty():
+            break
+        caught = F.filter("departures", lambda flight: flight.leaves >= F.col("lands") + LEAST_CHANGE)
+        farther = (last.join(onward, ["flight_date", "airport"]).filter("next <> origin")
+                       .select("origin", "flight_date", F.col("next").alias("airport"),
+                               F.array_min(F.transform(caught, lambda flight: flight.lands)).alias("lands"))
+                       .groupBy("origin", "flight_date", "airport").agg(F.min("lands").alias("lands")))
+        (farther.join(reached(), ["origin", "flight_date", "airport"], "left")
+                .filter(F.col("lands") < F.coalesce("best.lands", F.lit(2 ** 62)))
+                .select("origin", "flight_date", "airport", "lands").write.parquet(f"{path}/trips/n_flights={n_flights + 1}"))
+    midnight = F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * 1440
+    return (reached().withColumnRenamed("airport", "dest").join(asked, ["origin", "dest"])
+            .select("origin", "dest", "flight_date", (F.col("best.lands") - midnight).cast("int").alias("arrival_minute"),
+                    "best.n_flights"))

@@ -56,3 +56,36 @@ SELECT a.dest AS airport, COUNT(*) AS n_connections,
 FROM timed a JOIN timed b ON a.dest = b.origin AND b.leaves BETWEEN a.lands + 30 AND a.lands + 180
 GROUP BY a.dest
 """
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """For every route asked for and every date, the earliest possible landing and the flights it takes."""
+    return network.earliest_arrivals(completed_flights(tables.flights(spark, data_dir)),
+                                     tables.read_table(spark, data_dir, "route_requests"),
+                                     f"{out or work_dir(spark, 'earliest_arrivals')}/steps")
+
+
+EARLIEST_ARRIVALS_SQL = """
+WITH RECURSIVE valid AS (
+  SELECT * FROM ontime
+  WHERE regexp_full_match(crs_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]|2400')
+    AND regexp_full_match(crs_arr_time, '([01][0-9]|2[0-3])[0-5][0-9]|2400')
+    AND cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL AND arr_delay_minutes IS NOT NULL
+), timed AS (
+  SELECT DISTINCT flight_date, origin, dest,
+         CAST(crs_dep_time[1:2] AS INT) * 60 + CAST(crs_dep_time[3:4] AS INT) AS leaves,
+         CAST(crs_arr_time[1:2] AS INT) * 60 + CAST(crs_arr_time[3:4] AS INT)
+           + CASE WHEN crs_arr_time < crs_dep_time THEN 1440 ELSE 0 END AS lands
+  FROM valid
+), asked AS (
+  SELECT DISTINCT origin, dest FROM route_requests WHERE origin <> dest
+), trips(origin, flight_date, airport, lands, n_flights) AS (
+  SELECT origin, flight_date, dest, lands, 1 FROM timed WHERE origin IN (SELECT origin FROM asked)
+  UNION
+  SELECT p.origin, p.flight_date, t.dest, t.lands, p.n_flights + 1
+  FROM trips p JOIN timed t ON t.flight_date = p.flight_date AND t.origin = p.airport AND t.leaves >= p.lands + 30
+)
+SELECT a.origin, a.dest, t.flight_date, t.lands AS arrival_minute, t.n_flights
+FROM trips t JOIN asked a ON a.origin = t.origin AND a.dest = t.airport
+QUALIFY ROW_NUMBER() OVER (PARTITION BY a.origin, a.dest, t.flight_date ORDER BY t.lands, t.n_flights) = 1
+"""

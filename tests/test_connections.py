@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from airpulse.operators.connections import fewest_legs, missed_connections
+from airpulse.operators.connections import earliest_arrivals, fewest_legs, missed_connections
 from airpulse.plans import connections
 from tests.oracle import assert_matches_sql
 
@@ -65,3 +65,25 @@ def test_connections_over_midnight_and_at_the_limits(spark):
     flights = spark.createDataFrame(rows, "origin string, dest string, flight_date date, crs_dep_time string, "
                                           "crs_arr_time string, dep_delay double, arr_delay double")
     assert [tuple(r) for r in missed_connections(flights).collect()] == [("BBB", 3, 1, 1 / 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_earliest_arrivals_match_sql(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    assert_matches_sql(connections.earliest_arrivals(spark, data), data, connections.EARLIEST_ARRIVALS_SQL)
+
+
+def test_earliest_arrivals_by_changes(spark, scratch):
+    """Made-up flights: a change at CCC reaches DDD before the direct flight, which still makes the last flight
+    to EEE; CCC is reached at 12:00 with and without a change."""
+    day, following = datetime.date(2008, 1, 1), datetime.date(2008, 1, 2)
+    rows = [("AAA", "DDD", day, "0600", "1800"), ("AAA", "BBB", day, "0700", "0800"), ("BBB", "CCC", day, "0829", "0900"),
+            ("BBB", "CCC", day, "0830", "1200"), ("AAA", "CCC", day, "0900", "1200"), ("CCC", "DDD", day, "1230", "1330"),
+            ("CCC", "DDD", day, "1230", "1330"), ("DDD", "EEE", day, "2330", "0015"), ("EEE", "FFF", following, "0100", "0200"),
+            ("DDD", "AAA", day, "1400", "1500"), ("AAA", "BBB", following, "0x00", "0800"), ("CCC", "BBB", following, "2400", "0010")]
+    flights = spark.createDataFrame(rows, "origin string, dest string, flight_date date, crs_dep_time string, crs_arr_time string")
+    asked = [("AAA", d) for d in ("DDD", "CCC", "CCC", "EEE", "FFF", "AAA", None)] + [("CCC", "BBB")]
+    routes = spark.createDataFrame(asked, "origin string, dest string")
+    found = earliest_arrivals(flights, routes, os.path.join(scratch, "trips")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("AAA", "CCC", day, 720, 1), ("AAA", "DDD", day, 810, 2), ("AAA", "EEE", day, 1455, 2), ("CCC", "BBB", following, 1450, 1)]
