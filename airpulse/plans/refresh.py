@@ -59,8 +59,8 @@ class RouteDelayRefresh:
     with totals over every archive up to N. All pending archives are
     aggregated in one pass over the flights, and their running totals come
     from a window over (route, archive), so a backlog of many months costs one
-    scan and one write rather than one per month. The ledger then takes up one
-    archive after the other, and readers see each state in turn."""
+    scan and one write rather than one per month. The ledger then records them
+    together; ``history`` shows the table as each archive left it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -127,9 +127,9 @@ class RouteDelayRefresh:
             seq[F.col("archive")].cast("long").alias(PUBLISH_ID))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(PUBLISH_ID).parquet(self.routes_path))
-        for entry in order.items():
-            (self.spark.createDataFrame([entry], "archive string, publish_id long").coalesce(1)
-                 .write.mode("append").parquet(self.ledger_path))
+        # One file, so that the whole backlog is recorded or nothing of it.
+        (self.spark.createDataFrame(list(order.items()), "archive string, publish_id long").coalesce(1)
+             .write.mode("append").parquet(self.ledger_path))
         return pending
 
     def read(self) -> DataFrame:
