@@ -62,10 +62,12 @@ def wire_lines_publish(spark: SparkSession, data_dir: str, out: str | None = Non
                        fmt: str = "text", options: dict[str, str] | None = None
                        ) -> DataFrame:
     """Render every flight as a message line and write the lines as text files
-    (or to a message topic with ``fmt="kafka"``)."""
+    (or to a message topic with ``fmt="kafka"``). Lines written as text are read back
+    from there rather than rendered again."""
     lines = wire_lines(tables.flights(spark, data_dir, per_row_work=True))
-    lines_sink(lines, out or work_dir(spark, "wire_lines"), fmt, options)
-    return lines
+    path = out or work_dir(spark, "wire_lines")
+    lines_sink(lines, path, fmt, options)
+    return spark.read.text(path, lineSep="\n") if fmt == "text" and not options else lines
 
 
 _COMPLETED = ("cancelled = 0 AND diverted = 0 AND dep_del15 IS NOT NULL "

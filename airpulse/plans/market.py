@@ -16,9 +16,12 @@ from airpulse.sinks.text import delimited_sink
 def market_tuple_clean(spark: SparkSession, data_dir: str, rejects_to: str | None = None
                        ) -> DataFrame:
     """Typed (line_no, passengers, origin, dest) from dumped tuples; rejected
-    lines are written with their line number and reason to ``rejects_to``."""
+    lines are written with their line number and reason to ``rejects_to``.
+    Lines are parsed once, into a table that both are read from."""
     lines = tables.read_table(spark, data_dir, "market_tuples", per_row_work=True)
-    parsed = pop.parse_market_tuples(lines.select("line_no", "line"))
+    path = work_dir(spark, "market_parsed")
+    pop.parse_market_tuples(lines.select("line_no", "line")).write.mode("overwrite").parquet(path)
+    parsed = spark.read.parquet(path)
     rejected = parsed.filter(F.col("reject_reason").isNotNull()) \
                      .select("line_no", "line", "reject_reason")
     rejected.write.mode("overwrite").parquet(rejects_to or work_dir(spark, "market_rejects"))
@@ -32,7 +35,10 @@ def airport_popularity(spark: SparkSession, data_dir: str, out: str | None = Non
     least popular first, also written as ordered text to ``out``."""
     market = tables.read_table(spark, data_dir, "market").select("passengers", "origin", "dest")
     ranked = pop.popularity_rank(pop.airport_passengers(market)) \
-        .select("airport", "passengers", "rank").orderBy("passengers", "airport")
+        .select("airport", "passengers", "rank")
+    path = work_dir(spark, "airport_ranks")
+    ranked.write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path).orderBy("passengers", "airport")
     delimited_sink(ranked, out or work_dir(spark, "airport_popularity"), sep="\t")
     return ranked
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airpulse.plans import extracts, lookups, rankings, refresh
+from airpulse.plans import extracts, lookups, market, rankings, refresh
 from airpulse.sinks.result_table import KeyedResultTable, upsert
 from tests.oracle import assert_matches_sql
 
@@ -136,3 +136,9 @@ def test_batched_sink_sends_every_row_in_small_requests(spark, sf_dir, scratch):
     batched_sink(newer.repartition(5), FolderStore(again, ["id"]), 7)
     held = {r.id: r.v for r in sent.read(spark, rows.schema).collect()}
     assert held == {**{k: 2 * k for k in range(100)}, **{k: 0 for k in range(100, 200)}}
+
+
+@pytest.mark.parametrize("job,table", [(market.market_tuple_clean, "market_tuples"), (market.airport_popularity, "market"),
+                                       (extracts.wire_lines_publish, "ontime")])
+def test_written_results_are_not_computed_again(spark, small_dir, job, table):
+    assert not [f for f in job(spark, small_dir).inputFiles() if f.endswith(f"/{table}.parquet")]
