@@ -138,6 +138,21 @@ def test_damaged_archives_are_skipped_whole(spark, scratch):
     assert flights.count() == 30_000
 
 
+def test_archives_are_opened_in_place(spark, scratch):
+    """A made-up archive of a few lines beside 64 MB that no reader asks for: its bytes don't pass through the tasks."""
+    from airpulse.sources.archives import archive_rows, audit
+    folder = os.path.join(scratch, "zips 1")
+    os.makedirs(folder)
+    with zipfile.ZipFile(os.path.join(folder, "ontime 2008.zip"), "w") as zf:
+        zf.writestr("ontime 2008.csv", "\r\n".join([HEADER, *[quoted(row())] * 3]))
+        zf.writestr("notes.txt", bytes(64 << 20))
+    rows = archive_rows(spark, folder)
+    assert "content#" not in rows._jdf.queryExecution().executedPlan().toString().split("FileScan", 1)[1].split("]", 1)[0]
+    assert [tuple(r) for r in audit(rows).collect()] == [("ontime 2008.zip", "ok", 3)]
+    counted = archive_rows(spark, folder, with_lines=False).collect()
+    assert [(r.kind, r.status, r.n_rows) for r in counted] == [("status", "ok", 3)]
+
+
 def test_numbers_are_parsed_strictly(spark):
     from airpulse.functions.parsing import to_double, to_int
     texts = ["3", "3.00", "-3.", "NaN", "5d", "1e0", "12\r", "1.5", "7\n", "", None]
