@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,54 +81,78 @@ def missed_connections(flights: DataFrame) -> DataFrame:
 
 
 def day_timetables(flights: DataFrame) -> DataFrame:
-    """``(flight_date, origin, dest, departures)``: when the flights of a route and day leave and land, in
-    minutes from 1970. One entry is kept for each minute of departure, so a list has at most 1441."""
+    """``(flight_date, origin, dest, leaves, lands)``: when the flights of a route and day leave and land, in
+    minutes from 1970. One entry is kept for each minute of departure, so a route has at most 1441 a day."""
     lands = minute_of("flight_date", "crs_arr_time") + F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
     timed = flights.select("flight_date", "origin", "dest", minute_of("flight_date", "crs_dep_time").alias("leaves"),
                            lands.alias("lands")).dropna().filter("origin <> dest")
-    first = timed.groupBy("flight_date", "origin", "dest", "leaves").agg(F.min("lands").alias("lands"))
-    return first.groupBy("flight_date", "origin", "dest").agg(F.collect_list(F.struct("leaves", "lands")).alias("departures"))
+    return timed.groupBy("flight_date", "origin", "dest", "leaves").agg(F.min("lands").alias("lands"))
+
+
+#: A number of flights that no day has room for: the airport is not reached.
+UNREACHED = 255
+STARTS_AT_ONCE = 64
+
+
+def _fewest_by_dest(dest: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The airports in ``dest`` and, for each, the least of its rows of ``values``."""
+    order = np.argsort(dest, kind="stable")
+    airports, first = np.unique(dest[order], return_index=True)
+    return airports, np.minimum.reduceat(values[order], first, axis=0)
+
+
+def day_arrivals(timetable: pd.DataFrame) -> pd.DataFrame:
+    """The earliest landing of one day's trips from each origin marked ``asked`` to each airport, and
+    the fewest flights that land then.
+
+    Flights are taken by the minute they leave. ``ready`` holds the fewest flights, from each start, to be at an
+    airport in time to leave; it only falls during the day, so a flight adds one to what it finds."""
+    timetable = timetable.sort_values("leaves")
+    codes, names = pd.factorize(pd.concat([timetable["origin"], timetable["dest"]]))
+    origin, dest = np.split(codes, 2)
+    leaves, lands = timetable["leaves"].to_numpy(), timetable["lands"].to_numpy()
+    landing = np.argsort(lands, kind="stable")
+    minutes, begins = np.unique(leaves, return_index=True)
+    ends = np.append(begins[1:], len(leaves))
+    landed = np.searchsorted(lands[landing], minutes - LEAST_CHANGE, "right")
+    asked, found = np.unique(origin[timetable["asked"].to_numpy()]), []
+    for starts in np.split(asked, range(STARTS_AT_ONCE, len(asked), STARTS_AT_ONCE)):
+        ready = np.full((len(names), len(starts)), UNREACHED, np.uint8)
+        ready[starts, np.arange(len(starts))] = 0
+        n_flights, done = np.full((len(leaves), len(starts)), UNREACHED, np.uint8), 0
+        for begin, end, upto in zip(begins, ends, landed):
+            if upto > done:
+                airports, fewest = _fewest_by_dest(dest[landing[done:upto]], n_flights[landing[done:upto]])
+                ready[airports], done = np.minimum(ready[airports], fewest), upto
+            known = ready[origin[begin:end]]
+            n_flights[begin:end] = np.where(known == UNREACHED, UNREACHED, known + 1)
+        for airport in np.unique(dest):
+            rows = landing[dest[landing] == airport]
+            # By landing, then by flights: the first row that is reached has the landing.
+            first = (n_flights[rows] != UNREACHED).argmax(axis=0)
+            when = lands[rows][first]
+            same = np.where(lands[rows][:, None] == when, n_flights[rows], UNREACHED).min(axis=0)
+            reached = (same != UNREACHED) & (starts != airport)
+            found.append((starts[reached], np.full(reached.sum(), airport), when[reached], same[reached]))
+    start, airport, when, same = map(np.concatenate, zip(*found))
+    return pd.DataFrame({"origin": names[start], "airport": names[airport], "lands": when,
+                         "n_flights": same.astype("int32"), "flight_date": timetable["flight_date"].iloc[0]})
 
 
 def earliest_arrivals(flights: DataFrame, routes: DataFrame, path: str) -> DataFrame:
     """The earliest landing at ``dest`` for each of ``routes`` (origin, dest) and each date, by any chain of that
     date's flights with at least 30 minutes for every change, and the fewest flights that land then.
 
-    Each step adds one flight to the trips found last and keeps those that land earlier than any
-    trip with fewer flights. A later landing never makes a connection that an earlier one misses, so
-    one landing per airport is enough. Steps are stored under ``path``, which must not hold anything yet;
-    flights are scanned once. Returns (origin, dest, flight_date, arrival_minute, n_flights), the minute
-    counted from the start of the date. Routes without a dest, or back to their origin, have no rows."""
-    spark = flights.sparkSession
-    columns = "origin string, flight_date date, airport string, lands long"
+    Each day's timetable is searched once for all origins asked for, however many changes their trips take.
+    The trips found are stored under ``path``, which must not hold anything yet; flights are scanned once.
+    Returns (origin, dest, flight_date, arrival_minute, n_flights), the minute counted from the start of
+    the date. Routes without a dest, or back to their origin, have no rows."""
     asked = routes.select("origin", "dest").filter("origin <> dest").distinct()
-    day_timetables(flights).write.parquet(f"{path}/timetables")
-    timetables = spark.read.parquet(f"{path}/timetables")
-
-    def found(n_flights: int) -> DataFrame:
-        return spark.read.schema(columns).parquet(f"{path}/trips/n_flights={n_flights}")
-
-    def reached() -> DataFrame:
-        trips = spark.read.schema(f"{columns}, n_flights int").parquet(f"{path}/trips")
-        return trips.groupBy("origin", "flight_date", "airport").agg(F.min(F.struct("lands", "n_flights")).alias("best"))
-
-    timetables.join(asked.select("origin").distinct(), "origin").select(
-        "origin", "flight_date", F.col("dest").alias("airport"), F.array_min("departures.lands").alias("lands")
-    ).write.parquet(f"{path}/trips/n_flights=1")
-    onward = timetables.select("flight_date", F.col("origin").alias("airport"), F.col("dest").alias("next"), "departures")
-    for n_flights in count(1):
-        last = found(n_flights)
-        if last.isEmpty():
-            break
-        caught = F.filter("departures", lambda flight: flight.leaves >= F.col("lands") + LEAST_CHANGE)
-        farther = (last.join(onward, ["flight_date", "airport"]).filter("next <> origin")
-                       .select("origin", "flight_date", F.col("next").alias("airport"),
-                               F.array_min(F.transform(caught, lambda flight: flight.lands)).alias("lands"))
-                       .groupBy("origin", "flight_date", "airport").agg(F.min("lands").alias("lands")))
-        (farther.join(reached(), ["origin", "flight_date", "airport"], "left")
-                .filter(F.col("lands") < F.coalesce("best.lands", F.lit(2 ** 62)))
-                .select("origin", "flight_date", "airport", "lands").write.parquet(f"{path}/trips/n_flights={n_flights + 1}"))
+    starts = asked.select("origin").distinct().withColumn("asked", F.lit(True))
+    timetables = day_timetables(flights).join(starts, "origin", "left").fillna(False, ["asked"])
+    columns = "origin string, airport string, lands long, n_flights int, flight_date date"
+    timetables.groupBy("flight_date").applyInPandas(day_arrivals, columns).write.parquet(f"{path}/trips")
+    trips = flights.sparkSession.read.schema(columns).parquet(f"{path}/trips")
     midnight = F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * 1440
-    return (reached().withColumnRenamed("airport", "dest").join(asked, ["origin", "dest"])
-            .select("origin", "dest", "flight_date", (F.col("best.lands") - midnight).cast("int").alias("arrival_minute"),
-                    "best.n_flights"))
+    return trips.withColumnRenamed("airport", "dest").join(asked, ["origin", "dest"]).select(
+        "origin", "dest", "flight_date", (F.col("lands") - midnight).cast("int").alias("arrival_minute"), "n_flights")

@@ -4,9 +4,10 @@ import datetime
 import os
 from collections import defaultdict, deque
 
+import pandas as pd
 import pytest
 
-from airpulse.operators.connections import earliest_arrivals, fewest_legs, missed_connections
+from airpulse.operators.connections import day_arrivals, earliest_arrivals, fewest_legs, missed_connections
 from airpulse.plans import connections
 from tests.oracle import assert_matches_sql
 
@@ -87,3 +88,12 @@ def test_earliest_arrivals_by_changes(spark, scratch):
     found = earliest_arrivals(flights, routes, os.path.join(scratch, "trips")).collect()
     assert sorted(map(tuple, found)) == [
         ("AAA", "CCC", day, 720, 1), ("AAA", "DDD", day, 810, 2), ("AAA", "EEE", day, 1455, 2), ("CCC", "BBB", following, 1450, 1)]
+
+
+def test_a_day_is_searched_once_for_all_origins():
+    """A made-up chain of 80 flights, each just made by who comes with the one before, with every airport asked for."""
+    chain = [(f"A{k:02}", f"A{k + 1:02}", 31 * k, 31 * k + 1, True) for k in range(80)]
+    timetable = pd.DataFrame(chain, columns=["origin", "dest", "leaves", "lands", "asked"]).assign(flight_date=datetime.date(2008, 1, 1))
+    found = day_arrivals(timetable.sample(frac=1, random_state=1))
+    assert sorted(zip(found.origin, found.airport, found.lands, found.n_flights)) == [
+        (f"A{a:02}", f"A{b:02}", 31 * b - 30, b - a) for a in range(80) for b in range(a + 1, 81)]
