@@ -26,6 +26,12 @@ def test_no_cartesian_product_and_no_python(spark, small_dir, job):
         assert bad not in plan, bad
 
 
+def test_dates_of_trips_are_rendered_before_the_join(spark, small_dir):
+    trips = it.best_itineraries(spark.read.parquet(f"{small_dir}/ontime.parquet"))
+    above, below = plan_of(trips).split("Join", 1)
+    assert "date_format" not in above and "date_format" in below
+
+
 def test_aggregates_are_partial_before_the_shuffle(spark, small_dir):
     plan = plan_of(rankings.origin_carrier_delay(spark, small_dir))
     assert "partial_avg" in plan and "partial_count" in plan
