@@ -109,6 +109,21 @@ def test_candidates_across_batches_and_best_trips(spark, landed, scratch):
     assert trips["AAA_BBB_CCC_2008-03-01"].total_delay == -9.0
 
 
+def test_only_trips_with_a_better_leg_are_published_again(spark, scratch):
+    """Made-up flights through BBB; the second file brings two of four trips a better first leg."""
+    def line(day, ends, dep, delay):
+        return f"2008,3,{day},6,2008-03-0{day},19805,AA,{dep},{ends},{dep},0.00,2000,{delay:.2f}"
+    folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "best")
+    early = [line(1, "AAA,BBB", "0800", 5), line(1, "CCC,BBB", "0800", 5), line(3, "BBB,DDD", "1300", 5), line(3, "BBB,EEE", "1300", 5)]
+    for number, lines in enumerate([early, [line(1, "AAA,BBB", "0900", 1)]]):
+        land(spark, folder, lines, number * 10, 1)
+        sit.publish_best_itineraries(spark, file_messages(spark, folder), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    trips = KeyedResultTable(spark, f"{out}/trips", ["route"])
+    assert [trips.read_publish(n).count() for n in (0, 1)] == [4, 2]
+    assert sorted((r.origin, r.dest, r.total_delay) for r in trips.read().collect()) == [
+        ("AAA", "DDD", 6.0), ("AAA", "EEE", 6.0), ("CCC", "DDD", 10.0), ("CCC", "EEE", 10.0)]
+
+
 def test_ingest_lands_every_valid_message_once(spark, landed, scratch):
     flights, bad = os.path.join(scratch, "flights"), os.path.join(scratch, "bad")
     ckpt = os.path.join(scratch, "ckpt")
