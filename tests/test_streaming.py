@@ -109,6 +109,20 @@ def test_candidates_across_batches_and_best_trips(spark, landed, scratch):
     assert trips["AAA_BBB_CCC_2008-03-01"].total_delay == -9.0
 
 
+def test_stored_pairs_take_little_more_than_their_legs(spark, scratch):
+    """Made-up flights: 300 that land at BBB and 300 that leave it make 90,000 pairs."""
+    lines = [f"2008,3,1,6,2008-03-01,19805,AA,{n},AAA,BBB,0800,{n % 70}.00,0900,{n * 7 % 90}.00" for n in range(300)]
+    lines += [f"2008,3,3,1,2008-03-03,19790,DL,{n},BBB,CCC,1300,{n % 50}.00,1500,{n * 11 % 80}.00" for n in range(300)]
+    folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "pairs")
+    land(spark, folder, lines, 1, 1)
+    sit.publish_candidates(spark, file_messages(spark, folder), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    stored, want = read_batches(spark, out), sit.itinerary_candidates(messages)
+    assert stored.count() == 90_000 and stored.exceptAll(want).isEmpty()
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(out) for f in files)
+    assert size < 5 * 90_000
+
+
 def test_only_trips_with_a_better_leg_are_published_again(spark, scratch):
     """Made-up flights through BBB; the second file brings two of four trips a better first leg."""
     def line(day, ends, dep, delay):
