@@ -51,3 +51,11 @@ def test_publish_then_decode_round_trips(spark, small_dir):
     orig = flights.select(*cols)
     assert back.count() == orig.count()
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_filters_on_decoded_fields_do_not_cut_the_line_again(spark, capsys):
+    messages = spark.createDataFrame([(1, "2008,3,1,6,2008-03-01,19805,AA,10,AAA,BBB,0800,5.00,0900,7.00")], "msg_id long, line string")
+    early = decode_messages(messages).filter("year = 2008 and crs_dep_time < '1200' and origin is not null")
+    early.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert [(r.origin, r.dest, r.arr_delay) for r in early.collect()] == [("AAA", "BBB", 7.0)]
